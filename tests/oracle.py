@@ -1,0 +1,74 @@
+"""Compare a Spark result with a DuckDB query over the same Parquet tables."""
+
+from __future__ import annotations
+
+import datetime as dt
+import glob
+import math
+import os
+
+import duckdb
+import pandas as pd
+
+
+def duck(base_dir: str) -> duckdb.DuckDBPyConnection:
+    con = duckdb.connect()
+    con.execute("SET TimeZone='UTC'")
+    for path in sorted(glob.glob(f"{base_dir}/*.parquet")):
+        name = os.path.basename(path)[: -len(".parquet")]
+        con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{path}')")
+    return con
+
+
+def _norm(v):
+    if v is None or v is pd.NaT:
+        return None
+    if isinstance(v, float):
+        if math.isnan(v):
+            return None
+        return round(v, 6) if abs(v) < 1e12 else float(f"{v:.10g}")
+    if isinstance(v, pd.Timestamp):
+        if pd.isna(v):
+            return None
+        if v.tzinfo is not None:
+            v = v.tz_convert("UTC").tz_localize(None)
+        return v.to_pydatetime()
+    if isinstance(v, dt.datetime):
+        if v.tzinfo is not None:
+            v = v.astimezone(dt.timezone.utc).replace(tzinfo=None)
+        return v
+    if isinstance(v, dt.date):
+        return dt.datetime(v.year, v.month, v.day)
+    if isinstance(v, (list, tuple)) or hasattr(v, "tolist"):
+        return tuple(_norm(x) for x in (v.tolist() if hasattr(v, "tolist") else v))
+    if v is pd.NaT:
+        return None
+    if hasattr(v, "item"):
+        return _norm(v.item())
+    try:
+        if pd.isna(v):
+            return None
+    except (TypeError, ValueError):
+        pass
+    return v
+
+
+def rows_of(pdf: pd.DataFrame) -> list[tuple]:
+    out = []
+    for rec in pdf.astype(object).itertuples(index=False, name=None):
+        out.append(tuple(_norm(v) for v in rec))
+    return sorted(out, key=lambda r: tuple((x is None, str(x)) for x in r))
+
+
+def assert_same(spark_df, sql: str, base_dir: str, rel_tol: float = 1e-9) -> None:
+    left = spark_df.toPandas()
+    right = duck(base_dir).execute(sql).df()
+    assert list(left.columns) == list(right.columns), (list(left.columns), list(right.columns))
+    lrows, rrows = rows_of(left), rows_of(right)
+    assert len(lrows) == len(rrows), f"row count {len(lrows)} != {len(rrows)}"
+    for a, b in zip(lrows, rrows):
+        for col, x, y in zip(left.columns, a, b):
+            if isinstance(x, float) and isinstance(y, (float, int)):
+                assert math.isclose(x, y, rel_tol=rel_tol, abs_tol=1e-9), (col, a, b)
+            else:
+                assert x == y, (col, a, b)
