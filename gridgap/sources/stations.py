@@ -97,8 +97,8 @@ def first_failed_rule(rules=SCOPE_RULES) -> Column:
     return expr
 
 
-def typed_stations(records: DataFrame) -> DataFrame:
-    """Project records to the 20 typed station fields.
+def typed_stations(records: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Project records to the 20 typed station fields (plus any kept as they are).
 
     Exactly '' becomes NULL on text and date fields; the connector list becomes
     one comma-joined string; dates and instants are typed. Unknown fields are
@@ -126,7 +126,7 @@ def typed_stations(records: DataFrame) -> DataFrame:
     }
     for name in TEXT_FIELDS:
         exprs[name] = blank_to_null(name)
-    return records.select(*[exprs[name].alias(name) for name in STATION_FIELDS])
+    return records.select(*[exprs[name].alias(name) for name in STATION_FIELDS], *keep)
 
 
 def envelope_counts(records: DataFrame, envelopes: DataFrame) -> DataFrame:
@@ -162,3 +162,32 @@ def newest_accepted_snapshot(records: DataFrame, envelopes: DataFrame) -> DataFr
     """Records of the greatest snapshot whose every envelope is complete."""
     token = accepted_tokens(records, envelopes).select(F.max("feed_token")).scalar()
     return records.where(F.col("feed_token") == token)
+
+
+def _schema(ddl: str):
+    from pyspark.sql.types import _parse_datatype_string
+
+    return _parse_datatype_string(ddl)
+
+
+# Landed station record pages and the envelope manifest, as delivered.
+RAW_RECORD_DDL = (
+    "envelope_id bigint, feed_token string, id bigint, station_name string, updated_at string, "
+    "date_last_confirmed string, latitude double, longitude double, street_address string, city string, "
+    "state string, zip string, ev_level1_evse_num bigint, ev_level2_evse_num bigint, ev_dc_fast_num bigint, "
+    "ev_connector_types array<string>, status_code string, access_code string, ev_network string, "
+    "ev_pricing string, facility_type string, open_date string, fuel_type string, country string, "
+    "access_days_time string, intersection_directions string, station_phone string, owner_type_code string"
+)
+ENVELOPE_DDL = (
+    "envelope_id bigint, feed_token string, total_results bigint, received_at timestamp, "
+    "file_name string, byte_size bigint"
+)
+
+
+def raw_record_schema():
+    return _schema(RAW_RECORD_DDL)
+
+
+def envelope_schema():
+    return _schema(ENVELOPE_DDL)
