@@ -22,10 +22,12 @@ from gridgap.plans.staging import current_stations
 
 K = list(STATE_KEYS)
 
-# Relative standard deviation of the distinct-count sketches. At this setting
-# the sketch has 2^16 registers, and small cardinalities are counted almost
-# exactly by its linear-counting range.
-DISTINCT_RSD = 0.005
+# Relative standard deviations of the distinct-count sketches, each well
+# inside its query's allowed error (5% for networks per state, 2% for
+# stations per network). Small cardinalities fall in the sketch's
+# linear-counting range and come out almost exact.
+NETWORK_RSD = 0.01
+STATION_RSD = 0.005
 # Accuracy of the quantile sketch: rank error at most 1/accuracy of the group.
 QUANTILE_ACCURACY = 10_000
 
@@ -37,7 +39,7 @@ def _stations(spark: SparkSession, base_dir: str) -> DataFrame:
 def approx_distinct_networks_by_state(spark: SparkSession, base_dir: str) -> DataFrame:
     """Estimated number of distinct charging networks per state."""
     return _stations(spark, base_dir).groupBy(*K).agg(
-        F.approx_count_distinct("ev_network", DISTINCT_RSD).cast("double").alias("est_networks")
+        F.approx_count_distinct("ev_network", NETWORK_RSD).cast("double").alias("est_networks")
     )
 
 
@@ -76,5 +78,5 @@ def approx_distinct_stations_per_network(spark: SparkSession, base_dir: str) ->
     records = inputs.station_records(spark, base_dir)
     electric = records.where((F.col("fuel_type") == "ELEC") & blank_to_null("ev_network").isNotNull())
     return electric.groupBy("ev_network").agg(
-        F.approx_count_distinct("id", DISTINCT_RSD).cast("double").alias("est_stations")
+        F.approx_count_distinct("id", STATION_RSD).cast("double").alias("est_stations")
     )

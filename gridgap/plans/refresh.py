@@ -38,7 +38,7 @@ from gridgap.quality.declarations import (
     staging_checks,
 )
 from gridgap.session import new_work_dir
-from gridgap.sinks.publish import publish, publish_view, read_current
+from gridgap.sinks.publish import publish, publish_view, read_current, table_size
 from gridgap.sources.polls import parse_polls
 from gridgap.sources.stations import snapshot_status, typed_stations
 
@@ -93,14 +93,22 @@ def lazy_models(src: WarehouseInputs, as_of_year: int, loaded_at: str) -> dict[s
     }
 
 
-def build_warehouse(src: WarehouseInputs, root: str, as_of_year: int, loaded_at: str) -> dict[str, DataFrame]:
-    """Build and publish every model; returns each model as it can now be read."""
+def build_warehouse(
+    src: WarehouseInputs, root: str, as_of_year: int, loaded_at: str, sizes: dict[str, int] | None = None
+) -> dict[str, DataFrame]:
+    """Build and publish every model; returns each model as it can now be read.
+
+    sizes, when given, receives the row count of every stored table as
+    recorded at publication.
+    """
     spark = src.dim.sparkSession
     built = {name: publish_view(df, name) for name, df in staging_models(src, loaded_at).items()}
+    sizes = sizes if sizes is not None else {}
 
     def store(layer: str, name: str, df: DataFrame) -> DataFrame:
         publish(df, root, f"{layer}.{name}")
         built[name] = publish_view(read_current(spark, root, f"{layer}.{name}"), name)
+        sizes[name] = table_size(spark, root, f"{layer}.{name}")
         return built[name]
 
     stations = built["stg_stations"]
@@ -132,11 +140,13 @@ def refresh_warehouse(
     since the checks judge what was built.
     """
     spark = src.dim.sparkSession
-    built = build_warehouse(src, root, as_of_year, loaded_at)
+    sizes: dict[str, int] = {}
+    built = build_warehouse(src, root, as_of_year, loaded_at, sizes)
     report = check_models(built, all_checks(), {"state_dim": src.dim})
     publish(report, root, CHECK_RESULTS)
     report = read_current(spark, root, CHECK_RESULTS)
-    counts = spark.createDataFrame([(name, df.count()) for name, df in built.items()], ROW_COUNT_SCHEMA)
+    rows = [(name, sizes[name] if name in sizes else df.count()) for name, df in built.items()]
+    counts = spark.createDataFrame(rows, ROW_COUNT_SCHEMA)
     if fail_on_check_failure:
         failed = failed_checks(report)
         if failed:

@@ -96,34 +96,62 @@ def _row_checks(df: DataFrame, checks: list[Check]) -> DataFrame | None:
     return counts.select(F.inline(entries))
 
 
-def _keyed_check(df: DataFrame, check: Check, parents: dict[str, DataFrame]) -> DataFrame:
-    rows = df.where(F.expr(check.where)) if check.where else df
+def _key_text(check: Check) -> Column:
+    """The checked key as text: one column, or all columns of a combination.
+
+    A combination becomes a JSON object, so NULL parts group together.
+    """
+    cols = check.column.split(",")
     if check.kind == UNIQUE:
-        failures = (
-            rows.where(F.col(check.column).isNotNull())
-            .groupBy(check.column)
-            .agg(F.count(F.lit(1)).alias("_n"))
-            .where(F.col("_n") > 1)
-            .agg(F.count(F.lit(1)).alias("failures"))
-        )
-    elif check.kind == UNIQUE_COMBINATION:
-        cols = check.column.split(",")
-        failures = (
-            rows.groupBy(*cols)
-            .agg(F.count(F.lit(1)).alias("_n"))
-            .where(F.col("_n") > 1)
-            .agg(F.count(F.lit(1)).alias("failures"))
-        )
-    elif check.kind == RELATIONSHIPS:
-        parent_name, field = check.arg.split(".")
-        parent = parents[parent_name].select(F.col(field).alias("_key")).where(F.col("_key").isNotNull())
-        failures = (
-            rows.where(F.col(check.column).isNotNull())
-            .join(parent, F.col(check.column) == F.col("_key"), "left_anti")
-            .agg(F.count(F.lit(1)).alias("failures"))
-        )
-    else:
-        raise ValueError(f"{check.kind} is not a keyed check")
+        return F.col(cols[0]).cast("string")
+    return F.to_json(F.struct(*[F.col(c) for c in cols]))
+
+
+def _uniqueness_checks(df: DataFrame, checks: list[Check]) -> DataFrame | None:
+    """All uniqueness checks of one table in one aggregation.
+
+    Each row contributes one (check, key) pair per check; pairs are counted
+    with a partial aggregate, so the table is read and shuffled once however
+    many keys are checked.
+    """
+    if not checks:
+        return None
+    pairs = []
+    for i, c in enumerate(checks):
+        keep = F.col(c.column).isNotNull() if c.kind == UNIQUE else F.lit(True)
+        if c.where:
+            keep = keep & F.expr(c.where)
+        pairs.append(F.when(keep, F.struct(F.lit(i).alias("check"), _key_text(c).alias("key"))))
+    exploded = df.select(F.explode(F.filter(F.array(*pairs), lambda p: p.isNotNull())).alias("p"))
+    repeated = (
+        exploded.groupBy("p.check", "p.key")
+        .agg(F.count(F.lit(1)).alias("_n"))
+        .where(F.col("_n") > 1)
+        .groupBy("check")
+        .agg(F.count(F.lit(1)).alias("failures"))
+    )
+    meta = df.sparkSession.createDataFrame(
+        [(i, c.model, c.kind, c.column, c.argument) for i, c in enumerate(checks)],
+        "check int, model string, check_name string, column_name string, argument string",
+    )
+    return meta.join(repeated, "check", "left").select(
+        "model",
+        "check_name",
+        "column_name",
+        "argument",
+        F.coalesce(F.col("failures"), F.lit(0)).cast("bigint").alias("failures"),
+    )
+
+
+def _reference_check(df: DataFrame, check: Check, parents: dict[str, DataFrame]) -> DataFrame:
+    rows = df.where(F.expr(check.where)) if check.where else df
+    parent_name, field = check.arg.split(".")
+    parent = parents[parent_name].select(F.col(field).alias("_key")).where(F.col("_key").isNotNull())
+    failures = (
+        rows.where(F.col(check.column).isNotNull())
+        .join(parent, F.col(check.column) == F.col("_key"), "left_anti")
+        .agg(F.count(F.lit(1)).alias("failures"))
+    )
     return failures.select(
         F.lit(check.model).alias("model"),
         F.lit(check.kind).alias("check_name"),
@@ -143,7 +171,10 @@ def run_checks(df: DataFrame, checks: list[Check], parents: dict[str, DataFrame]
     fused = _row_checks(df, [c for c in checks if c.kind in ROW_LEVEL])
     if fused is not None:
         parts.append(fused)
-    parts.extend(_keyed_check(df, c, parents) for c in checks if c.kind not in ROW_LEVEL)
+    unique = _uniqueness_checks(df, [c for c in checks if c.kind in (UNIQUE, UNIQUE_COMBINATION)])
+    if unique is not None:
+        parts.append(unique)
+    parts.extend(_reference_check(df, c, parents) for c in checks if c.kind == RELATIONSHIPS)
     if not parts:
         return df.sparkSession.createDataFrame([], REPORT_SCHEMA)
     report = parts[0]

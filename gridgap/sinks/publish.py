@@ -85,6 +85,12 @@ def read_current(spark: SparkSession, root: str, table: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
+def table_size(spark: SparkSession, root: str, table: str) -> int | None:
+    """Row count of the table's current version, as recorded when it was published."""
+    row = _latest(spark, root, table)
+    return row["row_count"] if row else None
+
+
 def stored_token(spark: SparkSession, root: str, table: str) -> str | None:
     """Change token of the newest successful load of a table."""
     row = _latest(spark, root, table)

@@ -76,12 +76,16 @@ def newest_snapshot(records: DataFrame, token_col: str = "feed_token") -> DataFr
 
 
 def scope_condition(rules=SCOPE_RULES) -> Column:
-    """All scope rules together; '' and NULL fail every rule."""
+    """All scope rules together, as a filter; '' and NULL fail every rule.
+
+    Kept as plain IN predicates (a NULL result drops the row in a filter) so
+    that Spark pushes them into the Parquet scan.
+    """
     cond = None
     for column, allowed in rules:
         test = F.col(column).isin(*allowed)
         cond = test if cond is None else cond & test
-    return F.coalesce(cond, F.lit(False))
+    return cond
 
 
 def in_scope(records: DataFrame, rules=SCOPE_RULES) -> DataFrame:
