@@ -28,6 +28,7 @@ LOAD_LOG_SCHEMA = StructType(
         StructField("row_count", LongType()),
         StructField("status", StringType()),
         StructField("logged_at", TimestampType()),
+        StructField("upto_batch", LongType()),
     ]
 )
 
@@ -51,9 +52,18 @@ def _latest(spark: SparkSession, root: str, table: str, status: str | None = PUB
     return rows[0] if rows else None
 
 
-def _append_log(spark: SparkSession, root: str, table: str, token: str | None, path: str | None, rows: int | None, status: str) -> None:
+def _append_log(
+    spark: SparkSession,
+    root: str,
+    table: str,
+    token: str | None,
+    path: str | None,
+    rows: int | None,
+    status: str,
+    upto_batch: int | None = None,
+) -> None:
     last = load_log(spark, root).agg(F.max("seq")).collect()[0][0]
-    entry = (table, (last or 0) + 1, token, path, rows, status, dt.datetime.now(dt.timezone.utc))
+    entry = (table, (last or 0) + 1, token, path, rows, status, dt.datetime.now(dt.timezone.utc), upto_batch)
     spark.createDataFrame([entry], LOAD_LOG_SCHEMA).coalesce(1).write.mode("append").parquet(f"{root}/{LOAD_LOG}")
 
 
@@ -67,6 +77,21 @@ def publish(df: DataFrame, root: str, table: str, token: str | None = None) -> s
     return path
 
 
+def publish_staged(spark: SparkSession, root: str, table: str, staged_path: str, token: str, upto_batch: int, rows: int) -> None:
+    """Publish a snapshot that is already stored as immutable staged batches.
+
+    The log row names the staged folder, the snapshot and the last batch it
+    includes; readers take exactly those batches, so nothing is copied and
+    later batches stay invisible until the next log row.
+    """
+    _append_log(spark, root, table, token, staged_path, rows, PUBLISHED, upto_batch)
+
+
+def latest_entry(spark: SparkSession, root: str, table: str):
+    """The newest published log row of a table, or None."""
+    return _latest(spark, root, table)
+
+
 def record_rejection(spark: SparkSession, root: str, table: str, token: str | None) -> None:
     """Note a rejected load; the published version stays as it was."""
     _append_log(spark, root, table, token, None, None, REJECTED)

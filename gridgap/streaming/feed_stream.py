@@ -10,8 +10,12 @@ streaming query reads both, in arrival order, and for every micro-batch:
 2. re-evaluates every snapshot from the staged counts (one small row per
    envelope) and publishes the greatest snapshot whose known envelopes all
    carry their declared totals, when it differs from the published one or
-   has grown since;
-3. rewrites the arrival monitor from the staged envelope rows.
+   has grown since. Publication is a load-log row naming the snapshot and
+   the last batch it includes; the staged batches are immutable, so nothing
+   is copied and readers never see a half-staged batch.
+
+The arrival monitor is computed on read from the staged envelope rows and
+counts, which hold one small row per page.
 
 Progress is kept in the query's checkpoint, so a restart neither skips nor
 repeats pages. A late page of an older snapshot only adds to that snapshot's
@@ -26,12 +30,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import LongType, StringType
 
-from gridgap.sinks.publish import load_log, publish, read_current
+from gridgap.sinks.publish import latest_entry, publish_staged
 from gridgap.sources.stations import envelope_schema, in_scope, raw_record_schema, typed_stations
 
 RAW_STATIONS = "raw_stations"
-MONITOR = "envelope_monitor"
 COUNT_SCHEMA = "envelope_id bigint, records bigint, batch bigint"
+# Pages (files) taken per micro-batch from each landing folder, oldest first.
+PAGES_PER_TRIGGER = 8
 
 
 def _staged(spark: SparkSession, path: str, schema=None) -> DataFrame | None:
@@ -42,7 +47,9 @@ def _staged(spark: SparkSession, path: str, schema=None) -> DataFrame | None:
         return None
 
 
-def read_feed_stream(spark: SparkSession, records_dir: str, envelopes_dir: str, files_per_trigger: int = 1) -> DataFrame:
+def read_feed_stream(
+    spark: SparkSession, records_dir: str, envelopes_dir: str, files_per_trigger: int = PAGES_PER_TRIGGER
+) -> DataFrame:
     """Record pages and envelope rows as one stream of tagged rows, oldest files first."""
     records = (
         spark.readStream.schema(raw_record_schema())
@@ -142,10 +149,9 @@ class FeedStream:
                 envelopes.write.mode("overwrite").parquet(f"{self.staged_envelopes}/batch={batch_id}")
         finally:
             batch.unpersist()
-        self.publish_ready()
-        self.refresh_monitor()
+        self.publish_ready(batch_id)
 
-    def publish_ready(self) -> None:
+    def publish_ready(self, batch_id: int) -> None:
         """Publish the greatest accepted snapshot if it differs from or outgrew the published one."""
         envelopes = _staged(self.spark, self.staged_envelopes, envelope_schema())
         counts = _staged(self.spark, self.staged_counts, COUNT_SCHEMA)
@@ -158,27 +164,20 @@ class FeedStream:
         rows = _staged(self.spark, self.staged_records, self.staged_record_schema())
         if rows is None:
             return
-        snapshot = rows.where(F.col("feed_token") == best).drop("feed_token", "batch")
-        size = snapshot.count()
-        last = (
-            load_log(self.spark, self.root)
-            .where(F.col("table_name") == RAW_STATIONS)
-            .orderBy(F.desc("seq"))
-            .limit(1)
-            .collect()
-        )
-        if last and last[0]["token"] == best and last[0]["row_count"] == size:
-            return
-        publish(snapshot, self.root, RAW_STATIONS, best)
-
-    def refresh_monitor(self) -> None:
-        envelopes = _staged(self.spark, self.staged_envelopes, envelope_schema())
-        if envelopes is None:
+        size = rows.where((F.col("feed_token") == best) & (F.col("batch") <= batch_id)).count()
+        last = latest_entry(self.spark, self.root, RAW_STATIONS)
+        if last is not None and last["token"] == best and last["row_count"] == size:
             return
-        monitor = arrival_monitor(envelopes, _staged(self.spark, self.staged_counts, COUNT_SCHEMA))
-        publish(monitor, self.root, MONITOR)
-
-    def start(self, records_dir: str, envelopes_dir: str, checkpoint: str, available_now: bool = True, files_per_trigger: int = 1) -> StreamingQuery:
+        publish_staged(self.spark, self.root, RAW_STATIONS, self.staged_records, best, batch_id, size)
+
+    def start(
+        self,
+        records_dir: str,
+        envelopes_dir: str,
+        checkpoint: str,
+        available_now: bool = True,
+        files_per_trigger: int = PAGES_PER_TRIGGER,
+    ) -> StreamingQuery:
         writer = read_feed_stream(self.spark, records_dir, envelopes_dir, files_per_trigger).writeStream.foreachBatch(
             self.process_batch
         ).option("checkpointLocation", checkpoint)
@@ -187,16 +186,24 @@ class FeedStream:
 
     def published_stations(self) -> DataFrame:
         """The published raw station table (empty when no snapshot was accepted yet)."""
-        try:
-            return read_current(self.spark, self.root, RAW_STATIONS)
-        except LookupError:
+        entry = latest_entry(self.spark, self.root, RAW_STATIONS)
+        if entry is None:
             return typed_stations(self.spark.createDataFrame([], raw_record_schema()))
+        rows = self.spark.read.schema(self.staged_record_schema()).parquet(entry["path"])
+        chosen = rows.where((F.col("feed_token") == entry["token"]) & (F.col("batch") <= entry["upto_batch"]))
+        return chosen.drop("feed_token", "batch")
 
     def monitor(self) -> DataFrame:
-        return read_current(self.spark, self.root, MONITOR)
+        """Per snapshot: declared against received records, arrival span and late pages."""
+        envelopes = _staged(self.spark, self.staged_envelopes, envelope_schema())
+        if envelopes is None:
+            return arrival_monitor(self.spark.createDataFrame([], envelope_schema()), None)
+        return arrival_monitor(envelopes, _staged(self.spark, self.staged_counts, COUNT_SCHEMA))
 
 
-def run_feed_stream(spark: SparkSession, records_dir: str, envelopes_dir: str, root: str, files_per_trigger: int = 1) -> FeedStream:
+def run_feed_stream(
+    spark: SparkSession, records_dir: str, envelopes_dir: str, root: str, files_per_trigger: int = PAGES_PER_TRIGGER
+) -> FeedStream:
     """Process everything landed so far and stop; rerunning resumes from the checkpoint."""
     stream = FeedStream(spark, root)
     query = stream.start(records_dir, envelopes_dir, f"{root}/_checkpoints/feed", True, files_per_trigger)

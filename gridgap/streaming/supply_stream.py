@@ -32,8 +32,17 @@ def supply_by_snapshot(records: DataFrame, dim: DataFrame) -> DataFrame:
     )
 
 
+# Pages (files) taken per micro-batch, oldest first.
+PAGES_PER_TRIGGER = 8
+
+
 def start_supply_stream(
-    spark: SparkSession, records_dir: str, dim: DataFrame, root: str, available_now: bool = True, files_per_trigger: int = 1
+    spark: SparkSession,
+    records_dir: str,
+    dim: DataFrame,
+    root: str,
+    available_now: bool = True,
+    files_per_trigger: int = PAGES_PER_TRIGGER,
 ) -> StreamingQuery:
     records = (
         spark.readStream.schema(raw_record_schema()).option("maxFilesPerTrigger", files_per_trigger).parquet(records_dir)
@@ -52,7 +61,9 @@ def start_supply_stream(
     return writer.start()
 
 
-def run_supply_stream(spark: SparkSession, records_dir: str, dim: DataFrame, root: str, files_per_trigger: int = 1) -> DataFrame:
+def run_supply_stream(
+    spark: SparkSession, records_dir: str, dim: DataFrame, root: str, files_per_trigger: int = PAGES_PER_TRIGGER
+) -> DataFrame:
     """Process everything landed so far, stop, and return the current result."""
     query = start_supply_stream(spark, records_dir, dim, root, True, files_per_trigger)
     query.awaitTermination()
