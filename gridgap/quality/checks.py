@@ -61,8 +61,8 @@ class Check:
         return text
 
 
-def row_failure(check: Check) -> Column:
-    """Count of rows breaking a row-level check; a NULL result passes."""
+def violation(check: Check) -> Column:
+    """True for a row breaking a row-level check; a NULL result passes."""
     c = F.col(check.column)
     if check.kind == NOT_NULL:
         bad = c.isNull()
@@ -74,26 +74,7 @@ def row_failure(check: Check) -> Column:
         raise ValueError(f"{check.kind} is not a row-level check")
     if check.where:
         bad = F.expr(check.where) & bad
-    return F.count_if(bad)
-
-
-def _row_checks(df: DataFrame, checks: list[Check]) -> DataFrame | None:
-    if not checks:
-        return None
-    counts = df.agg(*[row_failure(c).alias(f"c{i}") for i, c in enumerate(checks)])
-    entries = F.array(
-        *[
-            F.struct(
-                F.lit(c.model).alias("model"),
-                F.lit(c.kind).alias("check_name"),
-                F.lit(c.column).alias("column_name"),
-                F.lit(c.argument).cast("string").alias("argument"),
-                F.col(f"c{i}").cast("bigint").alias("failures"),
-            )
-            for i, c in enumerate(checks)
-        ]
-    )
-    return counts.select(F.inline(entries))
+    return F.coalesce(bad, F.lit(False))
 
 
 def _key_text(check: Check) -> Column:
@@ -102,39 +83,73 @@ def _key_text(check: Check) -> Column:
     A combination becomes a JSON object, so NULL parts group together.
     """
     cols = check.column.split(",")
-    if check.kind == UNIQUE:
+    if check.kind in (UNIQUE, RELATIONSHIPS):
         return F.col(cols[0]).cast("string")
     return F.to_json(F.struct(*[F.col(c) for c in cols]))
 
 
-def _uniqueness_checks(df: DataFrame, checks: list[Check]) -> DataFrame | None:
-    """All uniqueness checks of one table in one aggregation.
+ROW_LEVEL = (NOT_NULL, ACCEPTED_VALUES, EXPRESSION)
+KEYED = (UNIQUE, UNIQUE_COMBINATION, RELATIONSHIPS)
+
+
+def _entry(i: int, check: Check) -> Column:
+    """What one row contributes to check i: nothing, or a (check, key) pair."""
+    if check.kind in ROW_LEVEL:
+        return F.when(violation(check), F.struct(F.lit(i).alias("check"), F.lit(None).cast("string").alias("key")))
+    keep = F.lit(True) if check.kind == UNIQUE_COMBINATION else F.col(check.column).isNotNull()
+    if check.where:
+        keep = keep & F.coalesce(F.expr(check.where), F.lit(False))
+    return F.when(keep, F.struct(F.lit(i).alias("check"), _key_text(check).alias("key")))
+
 
-    Each row contributes one (check, key) pair per check; pairs are counted
-    with a partial aggregate, so the table is read and shuffled once however
-    many keys are checked.
+def run_checks(df: DataFrame, checks: list[Check], parents: dict[str, DataFrame] | None = None) -> DataFrame:
+    """Failure counts of every check of one model, one row per check, in one pass.
+
+    Every row contributes a (check, key) pair per keyed check and per violated
+    row-level check; the pairs are counted with a partial aggregate, so the
+    model is read and shuffled once for all of its checks and a hot key is
+    combined map-side. Failures are then read off the small counted result:
+    violating rows for row-level checks, repeated keys for uniqueness, and
+    rows whose key the parent lacks for references.
     """
+    spark = df.sparkSession
+    parents = parents or {}
     if not checks:
-        return None
-    pairs = []
-    for i, c in enumerate(checks):
-        keep = F.col(c.column).isNotNull() if c.kind == UNIQUE else F.lit(True)
-        if c.where:
-            keep = keep & F.expr(c.where)
-        pairs.append(F.when(keep, F.struct(F.lit(i).alias("check"), _key_text(c).alias("key"))))
-    exploded = df.select(F.explode(F.filter(F.array(*pairs), lambda p: p.isNotNull())).alias("p"))
-    repeated = (
-        exploded.groupBy("p.check", "p.key")
-        .agg(F.count(F.lit(1)).alias("_n"))
-        .where(F.col("_n") > 1)
-        .groupBy("check")
-        .agg(F.count(F.lit(1)).alias("failures"))
+        return spark.createDataFrame([], REPORT_SCHEMA)
+    entries = F.filter(F.array(*[_entry(i, c) for i, c in enumerate(checks)]), lambda e: e.isNotNull())
+    counted = (
+        df.select(F.explode(entries).alias("e"))
+        .groupBy(F.col("e.check").alias("check"), F.col("e.key").alias("key"))
+        .agg(F.count(F.lit(1)).alias("n"))
+    )
+    kinds = spark.createDataFrame(
+        [(i, c.kind, c.arg if c.kind == RELATIONSHIPS else None) for i, c in enumerate(checks)],
+        "check int, kind string, parent string",
+    )
+    parent_keys = None
+    for ref in sorted({c.arg for c in checks if c.kind == RELATIONSHIPS}):
+        parent_name, field = ref.split(".")
+        part = parents[parent_name].select(F.lit(ref).alias("parent"), F.col(field).cast("string").alias("key"))
+        part = part.where(F.col("key").isNotNull())
+        parent_keys = part if parent_keys is None else parent_keys.unionByName(part)
+    # The check list is a fixed declaration, so its lookup is tiny.
+    scored = counted.join(F.broadcast(kinds), "check")
+    if parent_keys is not None:
+        scored = scored.join(parent_keys.distinct().withColumn("present", F.lit(True)), ["parent", "key"], "left")
+    else:
+        scored = scored.withColumn("present", F.lit(None).cast("boolean"))
+    is_present = F.coalesce(F.col("present"), F.lit(False))
+    failures = (
+        F.when(F.col("kind").isin(*ROW_LEVEL), F.col("n"))
+        .when(F.col("kind").isin(UNIQUE, UNIQUE_COMBINATION), F.when(F.col("n") > 1, F.lit(1)).otherwise(F.lit(0)))
+        .otherwise(F.when(is_present, F.lit(0)).otherwise(F.col("n")))
     )
-    meta = df.sparkSession.createDataFrame(
+    per_check = scored.groupBy("check").agg(F.sum(failures).alias("failures"))
+    meta = spark.createDataFrame(
         [(i, c.model, c.kind, c.column, c.argument) for i, c in enumerate(checks)],
         "check int, model string, check_name string, column_name string, argument string",
     )
-    return meta.join(repeated, "check", "left").select(
+    return meta.join(per_check, "check", "left").select(
         "model",
         "check_name",
         "column_name",
@@ -143,46 +158,6 @@ def _uniqueness_checks(df: DataFrame, checks: list[Check]) -> DataFrame | None:
     )
 
 
-def _reference_check(df: DataFrame, check: Check, parents: dict[str, DataFrame]) -> DataFrame:
-    rows = df.where(F.expr(check.where)) if check.where else df
-    parent_name, field = check.arg.split(".")
-    parent = parents[parent_name].select(F.col(field).alias("_key")).where(F.col("_key").isNotNull())
-    failures = (
-        rows.where(F.col(check.column).isNotNull())
-        .join(parent, F.col(check.column) == F.col("_key"), "left_anti")
-        .agg(F.count(F.lit(1)).alias("failures"))
-    )
-    return failures.select(
-        F.lit(check.model).alias("model"),
-        F.lit(check.kind).alias("check_name"),
-        F.lit(check.column).alias("column_name"),
-        F.lit(check.argument).cast("string").alias("argument"),
-        F.col("failures").cast("bigint").alias("failures"),
-    )
-
-
-ROW_LEVEL = (NOT_NULL, ACCEPTED_VALUES, EXPRESSION)
-
-
-def run_checks(df: DataFrame, checks: list[Check], parents: dict[str, DataFrame] | None = None) -> DataFrame:
-    """Failure counts of every check of one model, one row per check."""
-    parents = parents or {}
-    parts = []
-    fused = _row_checks(df, [c for c in checks if c.kind in ROW_LEVEL])
-    if fused is not None:
-        parts.append(fused)
-    unique = _uniqueness_checks(df, [c for c in checks if c.kind in (UNIQUE, UNIQUE_COMBINATION)])
-    if unique is not None:
-        parts.append(unique)
-    parts.extend(_reference_check(df, c, parents) for c in checks if c.kind == RELATIONSHIPS)
-    if not parts:
-        return df.sparkSession.createDataFrame([], REPORT_SCHEMA)
-    report = parts[0]
-    for part in parts[1:]:
-        report = report.unionByName(part)
-    return report
-
-
 def with_status(report: DataFrame) -> DataFrame:
     """Add 'pass' when a check found no failures, else 'fail'."""
     return report.withColumn("status", F.when(F.col("failures") == 0, "pass").otherwise("fail"))
