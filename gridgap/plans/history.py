@@ -19,7 +19,7 @@ from gridgap.operators.conform import bounded_broadcast
 from gridgap.operators.ranking import small_row_number
 from gridgap.plans import inputs
 from gridgap.session import new_work_dir
-from gridgap.sinks.publish import publish, read_current
+from gridgap.sinks.publish import publish
 from gridgap.sources.stations import accepted_tokens, scope_condition
 from gridgap.plans.staging import stg_stations
 
@@ -193,8 +193,7 @@ def build_station_master(records: DataFrame, envelopes: DataFrame, root: str) ->
     master = None
     for token in tokens:
         merged = merge_snapshot(master, _snapshot_versions(records, token))
-        publish(merged, root, MASTER, token)
-        master = read_current(spark, root, MASTER)
+        master = spark.read.parquet(publish(merged, root, MASTER, token).path)
     if master is None:
         master = _snapshot_versions(records, "").limit(0)
     newest = tokens[-1] if tokens else None

@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
@@ -38,7 +39,7 @@ from gridgap.quality.declarations import (
     staging_checks,
 )
 from gridgap.session import new_work_dir
-from gridgap.sinks.publish import publish, publish_view, read_current, table_size
+from gridgap.sinks.publish import publish, publish_view, read_current
 from gridgap.sources.polls import parse_polls
 from gridgap.sources.stations import snapshot_status, typed_stations
 
@@ -106,9 +107,9 @@ def build_warehouse(
     sizes = sizes if sizes is not None else {}
 
     def store(layer: str, name: str, df: DataFrame) -> DataFrame:
-        publish(df, root, f"{layer}.{name}")
-        built[name] = publish_view(read_current(spark, root, f"{layer}.{name}"), name)
-        sizes[name] = table_size(spark, root, f"{layer}.{name}")
+        written = publish(df, root, f"{layer}.{name}")
+        built[name] = publish_view(spark.read.parquet(written.path), name)
+        sizes[name] = written.rows
         return built[name]
 
     stations = built["stg_stations"]
@@ -141,11 +142,16 @@ def refresh_warehouse(
     """
     spark = src.dim.sparkSession
     sizes: dict[str, int] = {}
-    built = build_warehouse(src, root, as_of_year, loaded_at, sizes)
-    report = check_models(built, all_checks(), {"state_dim": src.dim})
-    publish(report, root, CHECK_RESULTS)
-    report = read_current(spark, root, CHECK_RESULTS)
-    rows = [(name, sizes[name] if name in sizes else df.count()) for name, df in built.items()]
+    # Three facts and the checks read the conformed stations; keep them for
+    # the duration of the build (spilling to disk, recomputed if lost).
+    src = WarehouseInputs(src.stations.persist(StorageLevel.MEMORY_AND_DISK), src.payloads, src.registrations, src.dim)
+    try:
+        built = build_warehouse(src, root, as_of_year, loaded_at, sizes)
+        report = check_models(built, all_checks(), {"state_dim": src.dim})
+        report = spark.read.parquet(publish(report, root, CHECK_RESULTS).path)
+        rows = [(name, sizes[name] if name in sizes else df.count()) for name, df in built.items()]
+    finally:
+        src.stations.unpersist()
     counts = spark.createDataFrame(rows, ROW_COUNT_SCHEMA)
     if fail_on_check_failure:
         failed = failed_checks(report)

@@ -10,7 +10,9 @@ change token is remembered. One writer per warehouse is assumed.
 from __future__ import annotations
 
 import datetime as dt
+import time
 import uuid
+from typing import NamedTuple
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -62,19 +64,26 @@ def _append_log(
     status: str,
     upto_batch: int | None = None,
 ) -> None:
-    last = load_log(spark, root).agg(F.max("seq")).collect()[0][0]
-    entry = (table, (last or 0) + 1, token, path, rows, status, dt.datetime.now(dt.timezone.utc), upto_batch)
+    # Sequence numbers come from the clock in nanoseconds (one writer per
+    # warehouse), so appending needs no read of the log.
+    seq = time.time_ns()
+    entry = (table, seq, token, path, rows, status, dt.datetime.now(dt.timezone.utc), upto_batch)
     spark.createDataFrame([entry], LOAD_LOG_SCHEMA).coalesce(1).write.mode("append").parquet(f"{root}/{LOAD_LOG}")
 
 
-def publish(df: DataFrame, root: str, table: str, token: str | None = None) -> str:
+class Published(NamedTuple):
+    path: str
+    rows: int
+
+
+def publish(df: DataFrame, root: str, table: str, token: str | None = None) -> Published:
     """Write df to a new folder, then record it as the table's current version."""
     spark = df.sparkSession
     path = f"{root}/{table}/v-{uuid.uuid4().hex}"
     df.write.mode("errorifexists").parquet(path)
     rows = spark.read.parquet(path).count()
     _append_log(spark, root, table, token, path, rows, PUBLISHED)
-    return path
+    return Published(path, rows)
 
 
 def publish_staged(spark: SparkSession, root: str, table: str, staged_path: str, token: str, upto_batch: int, rows: int) -> None:
