@@ -39,7 +39,7 @@ from gridgap.quality.declarations import (
     staging_checks,
 )
 from gridgap.session import new_work_dir
-from gridgap.sinks.publish import publish, publish_view, read_current
+from gridgap.sinks.publish import Published, publish, publish_view, read_current, record_versions, write_version
 from gridgap.sources.polls import parse_polls
 from gridgap.sources.stations import snapshot_status, typed_stations
 
@@ -105,11 +105,13 @@ def build_warehouse(
     spark = src.dim.sparkSession
     built = {name: publish_view(df, name) for name, df in staging_models(src, loaded_at).items()}
     sizes = sizes if sizes is not None else {}
+    written: list[Published] = []
 
     def store(layer: str, name: str, df: DataFrame) -> DataFrame:
-        written = publish(df, root, f"{layer}.{name}")
-        built[name] = publish_view(spark.read.parquet(written.path), name)
-        sizes[name] = written.rows
+        version = write_version(df, root, f"{layer}.{name}")
+        written.append(version)
+        built[name] = publish_view(spark.read.parquet(version.path), name)
+        sizes[name] = version.rows
         return built[name]
 
     stations = built["stg_stations"]
@@ -121,6 +123,8 @@ def build_warehouse(
     store("analytics", "mart_ev_growth_trends", growth_trends(series, adopt, built["stg_population"]))
     store("analytics", "mart_stations_by_region", region_rollup(overview))
     store("analytics", "mart_top_cities", ranked_cities(city))
+    # Every table of the build becomes current at once.
+    record_versions(spark, root, written)
     return built
 
 

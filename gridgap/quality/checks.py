@@ -95,67 +95,84 @@ KEYED = (UNIQUE, UNIQUE_COMBINATION, RELATIONSHIPS)
 def _entry(i: int, check: Check) -> Column:
     """What one row contributes to check i: nothing, or a (check, key) pair."""
     if check.kind in ROW_LEVEL:
-        return F.when(violation(check), F.struct(F.lit(i).alias("check"), F.lit(None).cast("string").alias("key")))
-    keep = F.lit(True) if check.kind == UNIQUE_COMBINATION else F.col(check.column).isNotNull()
-    if check.where:
-        keep = keep & F.coalesce(F.expr(check.where), F.lit(False))
-    return F.when(keep, F.struct(F.lit(i).alias("check"), _key_text(check).alias("key")))
+        bad = violation(check)
+    elif check.kind == RELATIONSHIPS:
+        bad = F.col(check.column).isNotNull() & ~F.col(_present_col(check))
+        if check.where:
+            bad = bad & F.coalesce(F.expr(check.where), F.lit(False))
+    else:
+        keep = F.lit(True) if check.kind == UNIQUE_COMBINATION else F.col(check.column).isNotNull()
+        if check.where:
+            keep = keep & F.coalesce(F.expr(check.where), F.lit(False))
+        return F.when(keep, F.struct(F.lit(i).alias("check"), _key_text(check).alias("key")))
+    return F.when(bad, F.struct(F.lit(i).alias("check"), F.lit(None).cast("string").alias("key")))
+
+
+def _present_col(check: Check) -> str:
+    return "_in_" + check.arg.replace(".", "_") + "_" + check.column
+
+
+def _with_reference_flags(df: DataFrame, checks: list[Check], parents: dict[str, DataFrame]) -> DataFrame:
+    """Flag, per reference check, whether the row's key exists in the parent.
+
+    Parents are dimensions: their distinct keys are broadcast after a bounded
+    count, so flagging is a map-side join that never shuffles the checked table.
+    """
+    from gridgap.operators.conform import bounded_broadcast
+
+    for check in checks:
+        if check.kind != RELATIONSHIPS:
+            continue
+        parent_name, field = check.arg.split(".")
+        flag = _present_col(check)
+        keys = parents[parent_name].select(F.col(field).alias(f"{flag}_key")).where(F.col(f"{flag}_key").isNotNull()).distinct()
+        keys = bounded_broadcast(keys.withColumn(flag, F.lit(True)))
+        df = df.join(keys, df[check.column] == keys[f"{flag}_key"], "left").drop(f"{flag}_key")
+        df = df.withColumn(flag, F.coalesce(F.col(flag), F.lit(False)))
+    return df
 
 
 def run_checks(df: DataFrame, checks: list[Check], parents: dict[str, DataFrame] | None = None) -> DataFrame:
     """Failure counts of every check of one model, one row per check, in one pass.
 
-    Every row contributes a (check, key) pair per keyed check and per violated
-    row-level check; the pairs are counted with a partial aggregate, so the
-    model is read and shuffled once for all of its checks and a hot key is
-    combined map-side. Failures are then read off the small counted result:
-    violating rows for row-level checks, repeated keys for uniqueness, and
-    rows whose key the parent lacks for references.
+    Every row contributes a (check, key) pair per uniqueness check and a
+    (check, NULL) pair per violated row-level or reference check. The pairs
+    are counted with a partial aggregate, so the model is read and shuffled
+    once for all of its checks and a hot key is combined map-side. The
+    failures of all checks are then one single-row aggregate over that small
+    result: violating rows for row-level and reference checks, repeated keys
+    for uniqueness.
     """
     spark = df.sparkSession
-    parents = parents or {}
     if not checks:
         return spark.createDataFrame([], REPORT_SCHEMA)
+    flagged = _with_reference_flags(df, checks, parents or {})
     entries = F.filter(F.array(*[_entry(i, c) for i, c in enumerate(checks)]), lambda e: e.isNotNull())
     counted = (
-        df.select(F.explode(entries).alias("e"))
+        flagged.select(F.explode(entries).alias("e"))
         .groupBy(F.col("e.check").alias("check"), F.col("e.key").alias("key"))
         .agg(F.count(F.lit(1)).alias("n"))
     )
-    kinds = spark.createDataFrame(
-        [(i, c.kind, c.arg if c.kind == RELATIONSHIPS else None) for i, c in enumerate(checks)],
-        "check int, kind string, parent string",
-    )
-    parent_keys = None
-    for ref in sorted({c.arg for c in checks if c.kind == RELATIONSHIPS}):
-        parent_name, field = ref.split(".")
-        part = parents[parent_name].select(F.lit(ref).alias("parent"), F.col(field).cast("string").alias("key"))
-        part = part.where(F.col("key").isNotNull())
-        parent_keys = part if parent_keys is None else parent_keys.unionByName(part)
-    # The check list is a fixed declaration, so its lookup is tiny.
-    scored = counted.join(F.broadcast(kinds), "check")
-    if parent_keys is not None:
-        scored = scored.join(parent_keys.distinct().withColumn("present", F.lit(True)), ["parent", "key"], "left")
-    else:
-        scored = scored.withColumn("present", F.lit(None).cast("boolean"))
-    is_present = F.coalesce(F.col("present"), F.lit(False))
-    failures = (
-        F.when(F.col("kind").isin(*ROW_LEVEL), F.col("n"))
-        .when(F.col("kind").isin(UNIQUE, UNIQUE_COMBINATION), F.when(F.col("n") > 1, F.lit(1)).otherwise(F.lit(0)))
-        .otherwise(F.when(is_present, F.lit(0)).otherwise(F.col("n")))
+    unique_ids = [i for i, c in enumerate(checks) if c.kind in (UNIQUE, UNIQUE_COMBINATION)]
+    failure = F.when(F.col("check").isin(*unique_ids), F.when(F.col("n") > 1, F.lit(1)).otherwise(F.lit(0))).otherwise(
+        F.col("n")
     )
-    per_check = scored.groupBy("check").agg(F.sum(failures).alias("failures"))
-    meta = spark.createDataFrame(
-        [(i, c.model, c.kind, c.column, c.argument) for i, c in enumerate(checks)],
-        "check int, model string, check_name string, column_name string, argument string",
+    totals = counted.agg(
+        *[F.coalesce(F.sum(F.when(F.col("check") == i, failure)), F.lit(0)).alias(f"c{i}") for i in range(len(checks))]
     )
-    return meta.join(per_check, "check", "left").select(
-        "model",
-        "check_name",
-        "column_name",
-        "argument",
-        F.coalesce(F.col("failures"), F.lit(0)).cast("bigint").alias("failures"),
+    rows = F.array(
+        *[
+            F.struct(
+                F.lit(c.model).alias("model"),
+                F.lit(c.kind).alias("check_name"),
+                F.lit(c.column).alias("column_name"),
+                F.lit(c.argument).cast("string").alias("argument"),
+                F.col(f"c{i}").cast("bigint").alias("failures"),
+            )
+            for i, c in enumerate(checks)
+        ]
     )
+    return totals.select(F.inline(rows))
 
 
 def with_status(report: DataFrame) -> DataFrame:

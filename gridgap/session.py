@@ -24,6 +24,9 @@ def build_session(master: str | None = None, app_name: str = "gridgap", **conf:
         "spark.sql.adaptive.enabled": "true",
         "spark.sql.adaptive.skewJoin.enabled": "true",
         "spark.ui.enabled": "false",
+        # Plans are built from many small API calls; capturing a Python call
+        # site for each of them costs several JVM round trips per call.
+        "spark.python.sql.dataFrameDebugging.enabled": "false",
     }
     settings.update(conf)
     for key, value in settings.items():

@@ -64,26 +64,49 @@ def _append_log(
     status: str,
     upto_batch: int | None = None,
 ) -> None:
-    # Sequence numbers come from the clock in nanoseconds (one writer per
-    # warehouse), so appending needs no read of the log.
-    seq = time.time_ns()
-    entry = (table, seq, token, path, rows, status, dt.datetime.now(dt.timezone.utc), upto_batch)
-    spark.createDataFrame([entry], LOAD_LOG_SCHEMA).coalesce(1).write.mode("append").parquet(f"{root}/{LOAD_LOG}")
+    _append_entries(spark, root, [(table, token, path, rows, status, upto_batch)])
+
+
+def _append_entries(spark: SparkSession, root: str, entries: list[tuple]) -> None:
+    """Append log rows (table, token, path, rows, status, upto_batch) in one small write.
+
+    Sequence numbers come from the clock in nanoseconds (one writer per
+    warehouse), so appending needs no read of the log.
+    """
+    now = dt.datetime.now(dt.timezone.utc)
+    base = time.time_ns()
+    rows = [
+        (table, base + i, token, path, count, status, now, upto)
+        for i, (table, token, path, count, status, upto) in enumerate(entries)
+    ]
+    spark.createDataFrame(rows, LOAD_LOG_SCHEMA).coalesce(1).write.mode("append").parquet(f"{root}/{LOAD_LOG}")
 
 
 class Published(NamedTuple):
+    table: str
     path: str
     rows: int
+    token: str | None = None
 
 
-def publish(df: DataFrame, root: str, table: str, token: str | None = None) -> Published:
-    """Write df to a new folder, then record it as the table's current version."""
-    spark = df.sparkSession
+def write_version(df: DataFrame, root: str, table: str, token: str | None = None) -> Published:
+    """Write df as a complete new version of a table; readers do not see it yet."""
     path = f"{root}/{table}/v-{uuid.uuid4().hex}"
     df.write.mode("errorifexists").parquet(path)
-    rows = spark.read.parquet(path).count()
-    _append_log(spark, root, table, token, path, rows, PUBLISHED)
-    return Published(path, rows)
+    rows = df.sparkSession.read.parquet(path).count()
+    return Published(table, path, rows, token)
+
+
+def record_versions(spark: SparkSession, root: str, versions: list[Published]) -> None:
+    """Make written versions current, all in one log append."""
+    _append_entries(spark, root, [(v.table, v.token, v.path, v.rows, PUBLISHED, None) for v in versions])
+
+
+def publish(df: DataFrame, root: str, table: str, token: str | None = None) -> Published:
+    """Write df to a new folder, then record it as the table's current version."""
+    version = write_version(df, root, table, token)
+    record_versions(df.sparkSession, root, [version])
+    return version
 
 
 def publish_staged(spark: SparkSession, root: str, table: str, staged_path: str, token: str, upto_batch: int, rows: int) -> None:
