@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from fractions import Fraction
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from gridgap import params
@@ -20,7 +20,7 @@ from gridgap.functions.numbers import coalesce_zero, growth_pct, guarded_ratio,
 from gridgap.operators.conform import STATE_KEYS, conform_by_abbr, unmatched_by_abbr
 from gridgap.operators.ranking import small_row_number
 from gridgap.plans import inputs
-from gridgap.plans.analytics import growth_trends, mart_ev_growth_trends, mart_state_ev_overview, mart_top_cities
+from gridgap.plans.analytics import mart_ev_growth_trends, mart_state_ev_overview, mart_top_cities
 from gridgap.plans.curated import (
     adoption,
     city_supply,

@@ -1,10 +1,9 @@
 """Approximate statistics within their error bounds, and the forecast against a brute-force fit."""
 
 import numpy as np
-import pandas as pd
 import pytest
 
-from gridgap.plans import approx, curated, forecast, reports
+from gridgap.plans import approx, curated, forecast
 from gridgap.plans.reference_sql import reference_sql
 from tests.oracle import duck
 
