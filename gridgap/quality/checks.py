@@ -61,78 +61,103 @@ class Check:
         return text
 
 
-def violation(check: Check) -> Column:
-    """True for a row breaking a row-level check; a NULL result passes."""
-    c = F.col(check.column)
+def _sql_text(value: str | None) -> str:
+    """A SQL string literal (or NULL) for text taken from the declarations."""
+    if value is None:
+        return "CAST(NULL AS STRING)"
+    return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
+def _ident(name: str) -> str:
+    return f"`{name}`"
+
+
+def violation_sql(check: Check) -> str:
+    """SQL that is true for a row breaking a row-level check; a NULL result passes."""
+    c = _ident(check.column)
     if check.kind == NOT_NULL:
-        bad = c.isNull()
+        bad = f"{c} IS NULL"
     elif check.kind == ACCEPTED_VALUES:
-        bad = c.isNotNull() & ~c.isin(*check.arg)
+        values = ", ".join(_sql_text(v) for v in check.arg)
+        bad = f"{c} IS NOT NULL AND {c} NOT IN ({values})"
     elif check.kind == EXPRESSION:
-        bad = ~F.expr(f"{check.column} {check.arg}")
+        bad = f"NOT ({c} {check.arg})"
+    elif check.kind == RELATIONSHIPS:
+        bad = f"{c} IS NOT NULL AND NOT {_ident(_present_col(check))}"
     else:
         raise ValueError(f"{check.kind} is not a row-level check")
     if check.where:
-        bad = F.expr(check.where) & bad
-    return F.coalesce(bad, F.lit(False))
+        bad = f"({check.where}) AND ({bad})"
+    return f"coalesce({bad}, false)"
+
+
+def violation(check: Check) -> Column:
+    """Column form of violation_sql."""
+    return F.expr(violation_sql(check))
 
 
-def _key_text(check: Check) -> Column:
+def _key_sql(check: Check) -> str:
     """The checked key as text: one column, or all columns of a combination.
 
     A combination becomes a JSON object, so NULL parts group together.
     """
     cols = check.column.split(",")
-    if check.kind in (UNIQUE, RELATIONSHIPS):
-        return F.col(cols[0]).cast("string")
-    return F.to_json(F.struct(*[F.col(c) for c in cols]))
+    if check.kind == UNIQUE:
+        return f"CAST({_ident(cols[0])} AS STRING)"
+    return "to_json(named_struct(" + ", ".join(f"{_sql_text(c)}, {_ident(c)}" for c in cols) + "))"
 
 
 ROW_LEVEL = (NOT_NULL, ACCEPTED_VALUES, EXPRESSION)
 KEYED = (UNIQUE, UNIQUE_COMBINATION, RELATIONSHIPS)
 
 
-def _entry(i: int, check: Check) -> Column:
-    """What one row contributes to check i: nothing, or a (check, key) pair."""
-    if check.kind in ROW_LEVEL:
-        bad = violation(check)
-    elif check.kind == RELATIONSHIPS:
-        bad = F.col(check.column).isNotNull() & ~F.col(_present_col(check))
+def _entry_sql(i: int, check: Check) -> str:
+    """What one row contributes to check i: NULL, or a (check, key) pair."""
+    if check.kind in (UNIQUE, UNIQUE_COMBINATION):
+        keep = "true" if check.kind == UNIQUE_COMBINATION else f"{_ident(check.column)} IS NOT NULL"
         if check.where:
-            bad = bad & F.coalesce(F.expr(check.where), F.lit(False))
-    else:
-        keep = F.lit(True) if check.kind == UNIQUE_COMBINATION else F.col(check.column).isNotNull()
-        if check.where:
-            keep = keep & F.coalesce(F.expr(check.where), F.lit(False))
-        return F.when(keep, F.struct(F.lit(i).alias("check"), _key_text(check).alias("key")))
-    return F.when(bad, F.struct(F.lit(i).alias("check"), F.lit(None).cast("string").alias("key")))
+            keep = f"{keep} AND coalesce({check.where}, false)"
+        return f"CASE WHEN {keep} THEN named_struct('check', {i}, 'key', {_key_sql(check)}) END"
+    return f"CASE WHEN {violation_sql(check)} THEN named_struct('check', {i}, 'key', CAST(NULL AS STRING)) END"
 
 
 def _present_col(check: Check) -> str:
-    return "_in_" + check.arg.replace(".", "_") + "_" + check.column
+    return "_in_" + check.arg.replace(".", "_")
 
 
-def _with_reference_flags(df: DataFrame, checks: list[Check], parents: dict[str, DataFrame]) -> DataFrame:
-    """Flag, per reference check, whether the row's key exists in the parent.
+def parent_key_sets(checks: list[Check], parents: dict[str, DataFrame]) -> dict[str, DataFrame]:
+    """Distinct keys of every referenced parent, flagged present.
 
-    Parents are dimensions: their distinct keys are broadcast after a bounded
-    count, so flagging is a map-side join that never shuffles the checked table.
+    Parents are dimensions: each key set is broadcast after one bounded count,
+    so flagging a checked table is a map-side join that never shuffles it.
     """
     from gridgap.operators.conform import bounded_broadcast
 
-    for check in checks:
-        if check.kind != RELATIONSHIPS:
-            continue
-        parent_name, field = check.arg.split(".")
-        flag = _present_col(check)
-        keys = parents[parent_name].select(F.col(field).alias(f"{flag}_key")).where(F.col(f"{flag}_key").isNotNull()).distinct()
-        keys = bounded_broadcast(keys.withColumn(flag, F.lit(True)))
-        df = df.join(keys, df[check.column] == keys[f"{flag}_key"], "left").drop(f"{flag}_key")
+    sets = {}
+    for ref in sorted({c.arg for c in checks if c.kind == RELATIONSHIPS}):
+        parent_name, field = ref.split(".")
+        flag = "_in_" + ref.replace(".", "_")
+        keys = parents[parent_name].select(F.col(field).alias(f"{flag}_key")).where(F.col(f"{flag}_key").isNotNull())
+        sets[ref] = bounded_broadcast(keys.distinct().withColumn(flag, F.lit(True)))
+    return sets
+
+
+def _with_reference_flags(df: DataFrame, checks: list[Check], key_sets: dict[str, DataFrame]) -> DataFrame:
+    for ref in sorted({c.arg for c in checks if c.kind == RELATIONSHIPS}):
+        flag = "_in_" + ref.replace(".", "_")
+        column = next(c.column for c in checks if c.kind == RELATIONSHIPS and c.arg == ref)
+        keys = key_sets[ref]
+        df = df.join(keys, df[column] == keys[f"{flag}_key"], "left").drop(f"{flag}_key")
         df = df.withColumn(flag, F.coalesce(F.col(flag), F.lit(False)))
     return df
 
 
-def run_checks(df: DataFrame, checks: list[Check], parents: dict[str, DataFrame] | None = None) -> DataFrame:
+def run_checks(
+    df: DataFrame,
+    checks: list[Check],
+    parents: dict[str, DataFrame] | None = None,
+    key_sets: dict[str, DataFrame] | None = None,
+) -> DataFrame:
     """Failure counts of every check of one model, one row per check, in one pass.
 
     Every row contributes a (check, key) pair per uniqueness check and a
@@ -141,38 +166,38 @@ def run_checks(df: DataFrame, checks: list[Check], parents: dict[str, DataFrame]
     once for all of its checks and a hot key is combined map-side. The
     failures of all checks are then one single-row aggregate over that small
     result: violating rows for row-level and reference checks, repeated keys
-    for uniqueness.
+    for uniqueness. The per-row logic is written as SQL text, so the whole
+    plan is parsed once rather than assembled call by call.
     """
     spark = df.sparkSession
     if not checks:
         return spark.createDataFrame([], REPORT_SCHEMA)
-    flagged = _with_reference_flags(df, checks, parents or {})
-    entries = F.filter(F.array(*[_entry(i, c) for i, c in enumerate(checks)]), lambda e: e.isNotNull())
+    if key_sets is None:
+        key_sets = parent_key_sets(checks, parents or {})
+    flagged = _with_reference_flags(df, checks, key_sets)
+    entries = ", ".join(_entry_sql(i, c) for i, c in enumerate(checks))
     counted = (
-        flagged.select(F.explode(entries).alias("e"))
-        .groupBy(F.col("e.check").alias("check"), F.col("e.key").alias("key"))
-        .agg(F.count(F.lit(1)).alias("n"))
-    )
-    unique_ids = [i for i, c in enumerate(checks) if c.kind in (UNIQUE, UNIQUE_COMBINATION)]
-    failure = F.when(F.col("check").isin(*unique_ids), F.when(F.col("n") > 1, F.lit(1)).otherwise(F.lit(0))).otherwise(
-        F.col("n")
+        flagged.selectExpr(f"explode(filter(array({entries}), e -> e IS NOT NULL)) AS e")
+        .selectExpr("e.check AS check", "e.key AS key")
+        .groupBy("check", "key")
+        .count()
     )
-    totals = counted.agg(
-        *[F.coalesce(F.sum(F.when(F.col("check") == i, failure)), F.lit(0)).alias(f"c{i}") for i in range(len(checks))]
+    unique_ids = [str(i) for i, c in enumerate(checks) if c.kind in (UNIQUE, UNIQUE_COMBINATION)]
+    failure = (
+        f"CASE WHEN `check` IN ({', '.join(unique_ids)}) THEN IF(`count` > 1, 1, 0) ELSE `count` END"
+        if unique_ids
+        else "`count`"
     )
-    rows = F.array(
-        *[
-            F.struct(
-                F.lit(c.model).alias("model"),
-                F.lit(c.kind).alias("check_name"),
-                F.lit(c.column).alias("column_name"),
-                F.lit(c.argument).cast("string").alias("argument"),
-                F.col(f"c{i}").cast("bigint").alias("failures"),
-            )
-            for i, c in enumerate(checks)
-        ]
+    totals = [
+        f"CAST(coalesce(sum(CASE WHEN `check` = {i} THEN {failure} END), 0) AS BIGINT) AS c{i}" for i in range(len(checks))
+    ]
+    rows = ", ".join(
+        "named_struct('model', {m}, 'check_name', {k}, 'column_name', {c}, 'argument', {a}, 'failures', c{i})".format(
+            m=_sql_text(c.model), k=_sql_text(c.kind), c=_sql_text(c.column), a=_sql_text(c.argument), i=i
+        )
+        for i, c in enumerate(checks)
     )
-    return totals.select(F.inline(rows))
+    return counted.selectExpr(*totals).selectExpr(f"inline(array({rows}))")
 
 
 def with_status(report: DataFrame) -> DataFrame:
@@ -182,7 +207,8 @@ def with_status(report: DataFrame) -> DataFrame:
 
 def check_models(models: dict[str, DataFrame], checks: list[Check], parents: dict[str, DataFrame]) -> DataFrame:
     """Run the declared checks of every given model and add pass/fail."""
-    reports = [run_checks(models[name], [c for c in checks if c.model == name], parents) for name in models]
+    key_sets = parent_key_sets(checks, parents)
+    reports = [run_checks(models[name], [c for c in checks if c.model == name], parents, key_sets) for name in models]
     report = reports[0]
     for part in reports[1:]:
         report = report.unionByName(part)
