@@ -1,7 +1,7 @@
 """Approximate statistics for inputs too large for exact answers.
 
-Distinct counts use HyperLogLog++ sketches and quantiles use Spark's
-percentile approximation; both are merged from per-task partial states, so a
+Distinct counts use HyperLogLog sketches (Spark's DataSketches aggregate)
+and quantiles use Spark's percentile approximation; both are merged from per-task partial states, so a
 state or network holding a third of all rows never gathers its values in one
 task. Heavy-hitter cities come from the exact per-city aggregate, which is
 itself a partial aggregate whose size is the number of cities.
@@ -22,12 +22,11 @@ from gridgap.plans.staging import current_stations
 
 K = list(STATE_KEYS)
 
-# Relative standard deviations of the distinct-count sketches, each well
-# inside its query's allowed error (5% for networks per state, 2% for
-# stations per network). Small cardinalities fall in the sketch's
-# linear-counting range and come out almost exact.
-NETWORK_RSD = 0.01
-STATION_RSD = 0.005
+# log2 of the sketch sizes. Relative standard error is about 1.04 / 2^(k/2):
+# 1.6% at 12 for networks per state (allowed 5%), 0.4% at 16 for stations per
+# network (allowed 2%). Small groups stay in the sketch's exact list modes.
+NETWORK_LG_K = 12
+STATION_LG_K = 16
 # Accuracy of the quantile sketch: rank error at most 1/accuracy of the group.
 QUANTILE_ACCURACY = 10_000
 
@@ -38,8 +37,9 @@ def _stations(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def approx_distinct_networks_by_state(spark: SparkSession, base_dir: str) -> DataFrame:
     """Estimated number of distinct charging networks per state."""
+    sketch = F.hll_sketch_agg("ev_network", NETWORK_LG_K)
     return _stations(spark, base_dir).groupBy(*K).agg(
-        F.approx_count_distinct("ev_network", NETWORK_RSD).cast("double").alias("est_networks")
+        F.hll_sketch_estimate(sketch).cast("double").alias("est_networks")
     )
 
 
@@ -77,6 +77,5 @@ def approx_distinct_stations_per_network(spark: SparkSession, base_dir: str) ->
     """Estimated distinct stations each network listed across all delivered snapshots."""
     records = inputs.station_records(spark, base_dir)
     electric = records.where((F.col("fuel_type") == "ELEC") & blank_to_null("ev_network").isNotNull())
-    return electric.groupBy("ev_network").agg(
-        F.approx_count_distinct("id", STATION_RSD).cast("double").alias("est_stations")
-    )
+    sketch = F.hll_sketch_agg("id", STATION_LG_K)
+    return electric.groupBy("ev_network").agg(F.hll_sketch_estimate(sketch).cast("double").alias("est_stations"))
