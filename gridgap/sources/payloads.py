@@ -9,6 +9,8 @@ per file, and JSON Lines files (one envelope per line) split further.
 
 from __future__ import annotations
 
+import json
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -55,20 +57,44 @@ def missing_fields(raw: DataFrame, required: tuple[str, ...]) -> DataFrame:
     return raw.withColumn("missing", F.array_except(needed, F.json_object_keys("raw"))).where(F.size("missing") > 0)
 
 
+def check_pages(pages: DataFrame, required: tuple[str, ...]) -> None:
+    """Fail on the first page whose count is off or that has a record lacking a required field.
+
+    Both tests run in one pass over the pages, before any record is used.
+    """
+    needed = F.array(*[F.lit(k) for k in required])
+    carried = F.coalesce(F.size("fuel_stations"), F.lit(0))
+    incomplete = F.filter(
+        F.coalesce(F.col("fuel_stations"), F.array().cast("array<string>")),
+        lambda r: F.size(F.array_except(needed, F.json_object_keys(r))) > 0,
+    )
+    bad = (
+        pages.select("file_name", "total_results", carried.alias("carried"), incomplete.alias("incomplete"))
+        .where(~F.col("total_results").eqNullSafe(F.col("carried")) | (F.size("incomplete") > 0))
+        .limit(1)
+        .collect()
+    )
+    if not bad:
+        return
+    page = bad[0]
+    if page["total_results"] != page["carried"]:
+        raise EnvelopeCountMismatch(f"{page['file_name']} declares {page['total_results']} records but carries {page['carried']}")
+    keys = set(json.loads(page["incomplete"][0]))
+    raise MissingRecordField(f"{page['file_name']}: record lacks {', '.join(k for k in required if k not in keys)}")
+
+
 def scan_station_envelopes(spark: SparkSession, paths: str | list[str], multi_line: bool = True, strict: bool = True) -> DataFrame:
     """Records of delivered pages, count-checked, with every record field parsed.
 
     In strict mode a record missing a required field fails the load (a
     missing connector list is allowed and read as NULL). Unknown fields are
-    ignored. Both checks run before the records are returned, so a failing
+    ignored. The checks run before the records are returned, so a failing
     delivery is never written anywhere.
     """
     pages = read_envelopes(spark, paths, multi_line)
-    check_envelope_counts(pages)
-    raw = pages.select("file_name", F.explode("fuel_stations").alias("raw"))
     if strict:
-        required = tuple(f for f in STATION_FIELDS if f not in OPTIONAL_FIELDS)
-        bad = missing_fields(raw, required).select("file_name", "missing").limit(1).collect()
-        if bad:
-            raise MissingRecordField(f"{bad[0]['file_name']}: record lacks {', '.join(bad[0]['missing'])}")
+        check_pages(pages, tuple(f for f in STATION_FIELDS if f not in OPTIONAL_FIELDS))
+    else:
+        check_envelope_counts(pages)
+    raw = pages.select("file_name", F.explode("fuel_stations").alias("raw"))
     return raw.select("file_name", F.from_json("raw", record_schema()).alias("r")).select("file_name", "r.*")
