@@ -125,8 +125,15 @@ def latest_entry(spark: SparkSession, root: str, table: str):
 
 
 def record_rejection(spark: SparkSession, root: str, table: str, token: str | None) -> None:
-    """Note a rejected load; the published version stays as it was."""
-    _append_log(spark, root, table, token, None, None, REJECTED)
+    """Note a rejected load once per token; the published version stays as it was."""
+    seen = (
+        load_log(spark, root)
+        .where((F.col("table_name") == table) & (F.col("status") == REJECTED) & F.col("token").eqNullSafe(F.lit(token)))
+        .limit(1)
+        .count()
+    )
+    if not seen:
+        _append_log(spark, root, table, token, None, None, REJECTED)
 
 
 def current_path(spark: SparkSession, root: str, table: str) -> str | None:
