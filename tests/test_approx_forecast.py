@@ -5,7 +5,7 @@ import pytest
 
 from gridgap.plans import approx, curated, forecast
 from gridgap.plans.reference_sql import reference_sql
-from tests.oracle import duck
+from tests.duck_compare import duck
 
 
 @pytest.mark.parametrize("which", ["sf001", "odd"])

@@ -7,7 +7,7 @@ from gridgap.plans import refresh
 from gridgap.plans.reference_sql import reference_sql
 from gridgap.quality.checks import ChecksFailed, Check, check_models
 from gridgap.quality.declarations import all_checks, analytics_checks, curated_checks, staging_checks
-from tests.oracle import assert_same
+from tests.duck_compare import assert_same
 
 
 def test_declared_check_counts():
