@@ -9,7 +9,7 @@ same tables; pass other values to the query functions for a different run.
 # Last year of the yearly station series.
 AS_OF_YEAR = 2026
 # Moment at which source freshness is graded (UTC).
-FRESHNESS_AS_OF = "2026-04-25 00:00:00"
+FRESHNESS_AS_OF = "2026-04-25T00:00:00Z"
 # Day against which station confirmations are judged stale.
 CONFIRMATION_AS_OF = "2026-04-22"
 # Load time stamped on every population row of a load (UTC, no zone).
