@@ -19,9 +19,15 @@ from gridgap.operators.conform import STATE_KEYS, enrich
 from gridgap.operators.ranking import global_row_number, row_number_within
 from gridgap.operators.series import densify, latest_per_key, prior_value, running_totals, year_grid
 from gridgap.plans import inputs
-from gridgap.plans.analytics import latest_adoption, mart_top_cities
-from gridgap.plans.curated import adoption, city_supply, fct_stations_by_state, series_stations
-from gridgap.plans.staging import conform_registrations, current_scoped_records, current_stations
+from gridgap.plans.analytics import latest_adoption, mart_state_ev_overview, mart_stations_by_region, mart_top_cities
+from gridgap.plans.curated import (
+    adoption,
+    city_supply,
+    fct_stations_by_state,
+    fct_stations_by_state_year,
+    series_stations,
+)
+from gridgap.plans.staging import conform_registrations, current_scoped_records, current_stations, population_rows
 from gridgap.quality.checks import (
     ACCEPTED_VALUES,
     EXPRESSION,
@@ -35,7 +41,8 @@ from gridgap.quality.checks import (
 )
 from gridgap.session import new_work_dir
 from gridgap.sinks.publish import publish, publish_view, read_current
-from gridgap.sources.stations import newest_snapshot
+from gridgap.sources.population import MATRIX_TYPE, validate_payloads
+from gridgap.sources.stations import newest_snapshot, typed_stations
 
 K = list(STATE_KEYS)
 
@@ -58,23 +65,17 @@ def feed_scope_filter(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def normalize_station_records(spark: SparkSession, base_dir: str) -> DataFrame:
     """In-scope records of the newest snapshot projected to the 20 typed fields."""
-    from gridgap.sources.stations import typed_stations
-
     return typed_stations(feed_scope_filter(spark, base_dir))
 
 
 def scan_json_matrix(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every data row of every parseable population response, header skipped, positions mapped."""
-    from gridgap.sources.population import validate_payloads
-
     payloads = inputs.population_payloads(spark, base_dir)
     parsed = validate_payloads(payloads).where(F.col("data_rows").isNotNull()).select("payload_id", "vintage", "body")
     return _matrix_rows(parsed)
 
 
 def _matrix_rows(parsed: DataFrame) -> DataFrame:
-    from gridgap.sources.population import MATRIX_TYPE
-
     rows = F.posexplode(F.from_json("body", MATRIX_TYPE))
     return (
         parsed.select("payload_id", "vintage", rows.alias("pos", "row"))
@@ -158,8 +159,6 @@ def left_join_latest(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def left_join_composite(spark: SparkSession, base_dir: str) -> DataFrame:
     """The yearly station series aligned with registrations on (state, year)."""
-    from gridgap.plans.curated import fct_stations_by_state_year
-
     series = fct_stations_by_state_year(spark, base_dir)
     regs = _adoption(spark, base_dir).select("state_fips", F.col("registration_year").alias("vintage_year"), "total_ev_count")
     return series.join(regs, ["state_fips", "vintage_year"], "left")
@@ -234,8 +233,6 @@ def group_by_year(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def reaggregate_ratio_of_sums(spark: SparkSession, base_dir: str) -> DataFrame:
     """The regional roll-up: state measures summed per region, ratios from the sums."""
-    from gridgap.plans.analytics import mart_stations_by_region
-
     return mart_stations_by_region(spark, base_dir)
 
 
@@ -394,8 +391,6 @@ def check_expression(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def check_scoped(spark: SparkSession, base_dir: str) -> DataFrame:
     """DC fast penetration within [0, 100] where it is defined."""
-    from gridgap.plans.analytics import mart_state_ev_overview
-
     check = Check(
         "mart_state_ev_overview", EXPRESSION, "dcfast_penetration_pct", "between 0 and 100", "dcfast_penetration_pct is not null"
     )
@@ -404,6 +399,4 @@ def check_scoped(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def stamp_load_metadata(spark: SparkSession, base_dir: str, loaded_at: str = params.POPULATION_LOADED_AT) -> DataFrame:
     """Rows of the newest valid population response stamped with its vintage and one load time."""
-    from gridgap.plans.staging import population_rows
-
     return population_rows(inputs.population_payloads(spark, base_dir), loaded_at)
