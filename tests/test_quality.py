@@ -76,3 +76,28 @@ def test_refresh_counts_match_models_and_checks_fail_loudly(spark, sf0001, tmp_p
     assert counts == {name: df.count() for name, df in lazy.items()}
     assert report.count() == 145
     assert report.where(F.col("status") == "fail").count() >= 1
+
+
+def test_daily_run_loads_and_rebuilds_on_a_new_accepted_token(spark, sf001):
+    from gridgap.plans import feed, inputs
+    from gridgap.session import new_work_dir
+    from gridgap.sinks.publish import read_current, stored_token
+
+    accepted = {r.feed_token for r in feed.feed_snapshot_status(spark, sf001).collect() if r.accepted}
+    gate = feed.feed_change_gate(spark, sf001).collect()
+    loading = [r for r in gate if r.token in accepted]
+    assert loading, "some poll announces a delivered snapshot"
+    poll = loading[0]
+    root = new_work_dir(spark, "wh")
+    row = refresh.run_daily(spark, sf001, poll_id=poll.poll_id, warehouse_dir=root).collect()[0]
+    assert (row.poll_id, row.token, row.action) == (poll.poll_id, poll.token, "loaded")
+    assert stored_token(spark, root, feed.RAW_STATIONS) == poll.token
+    loaded = read_current(spark, root, feed.RAW_STATIONS)
+    scoped = inputs.station_records(spark, sf001).where(
+        (F.col("feed_token") == poll.token)
+        & (F.col("fuel_type") == "ELEC") & (F.col("country") == "US") & (F.col("access_code") == "public")
+        & F.col("status_code").isin("E", "P", "T")
+    )
+    assert loaded.count() == scoped.count()
+    assert read_current(spark, root, "analytics.mart_state_ev_overview").count() > 0
+    assert read_current(spark, root, "audit.check_results").count() == 145
