@@ -368,3 +368,22 @@ def national_ev_adoption_by_year(spark: SparkSession, base_dir: str) -> DataFram
             "yoy_growth_pct": growth_pct(F.col("total_ev_count"), prior),
         }
     )
+
+
+def dcfast_port_share_by_state_year(spark: SparkSession, base_dir: str, as_of_year: int = params.AS_OF_YEAR) -> DataFrame:
+    """Per state and year: DC fast share of the ports opened that year and of all ports opened so far.
+
+    Shows whether new supply follows fast-charging demand; shares are NULL in
+    years (or up to years) without any new ports.
+    """
+    series = fct_stations_by_state_year(spark, base_dir, as_of_year)
+    return series.select(
+        *K,
+        "vintage_year",
+        "new_total_ports",
+        "new_dcfast_ports",
+        guarded_ratio("new_dcfast_ports", "new_total_ports").alias("new_dcfast_share"),
+        "cumulative_total_ports",
+        "cumulative_dcfast_ports",
+        guarded_ratio("cumulative_dcfast_ports", "cumulative_total_ports").alias("cumulative_dcfast_share"),
+    )
