@@ -206,3 +206,43 @@ def station_latest_version(spark: SparkSession, base_dir: str, warehouse_dir: st
     """Station master merged from accepted snapshots: newest version, first and last sighting, still listed."""
     root = warehouse_dir or new_work_dir(spark, "warehouse")
     return build_station_master(inputs.station_records(spark, base_dir), inputs.feed_envelopes(spark, base_dir), root)
+
+
+def network_churn(records: DataFrame) -> DataFrame:
+    """Per later snapshot and network: station ids gained and lost against the previous snapshot.
+
+    Distinct (snapshot, network, id) listings are compared with the previous
+    snapshot's by an equi-join on (network, id), so a large network is spread
+    by id across tasks and no ids are paired with each other.
+    """
+    seq = snapshot_sequence(records)
+    listed = (
+        records.where(scope_condition() & blank_to_null("ev_network").isNotNull())
+        .select("feed_token", "ev_network", "id")
+        .distinct()
+        .join(seq, "feed_token")
+        .drop("feed_token")
+    )
+    shifted = listed.select((F.col("seq") + 1).alias("seq"), "ev_network", "id", F.lit(True).alias("_before"))
+    last = seq.agg(F.max("seq")).scalar()
+    both = (
+        listed.withColumn("_now", F.lit(True))
+        .join(shifted, ["seq", "ev_network", "id"], "full_outer")
+        .where((F.col("seq") > 1) & (F.col("seq") <= last))
+    )
+    counts = both.groupBy("seq", "ev_network").agg(
+        F.count_if(F.col("_now") & F.col("_before").isNull()).alias("gained"),
+        F.count_if(F.col("_before") & F.col("_now").isNull()).alias("lost"),
+        F.count_if(F.col("_now").isNotNull()).alias("stations_now"),
+    )
+    previous = seq.select((F.col("seq") + 1).alias("seq"), F.col("feed_token").alias("previous_token"))
+    return (
+        counts.join(seq, "seq")
+        .join(previous, "seq")
+        .select("feed_token", "previous_token", "ev_network", "stations_now", "gained", "lost")
+    )
+
+
+def network_churn_by_snapshot(spark: SparkSession, base_dir: str) -> DataFrame:
+    """In-scope stations each network gains and loses between consecutive snapshots."""
+    return network_churn(inputs.station_records(spark, base_dir))
