@@ -34,12 +34,21 @@ def snapshot_sequence(tokens: DataFrame) -> DataFrame:
 
 
 def station_snapshot_key_duplicates(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Station ids delivered more than once within one snapshot, and how many distinct rows they carry."""
+    """Station ids delivered more than once within one snapshot, and how many distinct rows they carry.
+
+    Both counts are aggregates that combine map-side: identical repeats of a
+    hot id collapse before the shuffle, and the two results meet as one row
+    per (snapshot, id).
+    """
     records = inputs.station_records(spark, base_dir)
     keys = records.groupBy("feed_token", "id").agg(F.count(F.lit(1)).alias("rows")).where(F.col("rows") > 1)
-    repeated = records.join(keys.select("feed_token", "id"), ["feed_token", "id"], "left_semi")
-    whole_row = F.struct(*[F.col(c) for c in records.columns])
-    distinct = repeated.groupBy("feed_token", "id").agg(F.count_distinct(whole_row).alias("distinct_rows"))
+    whole_row = F.struct(*[F.col(c) for c in records.columns]).alias("_row")
+    distinct = (
+        records.select("feed_token", "id", whole_row)
+        .distinct()
+        .groupBy("feed_token", "id")
+        .agg(F.count(F.lit(1)).alias("distinct_rows"))
+    )
     return keys.join(distinct, ["feed_token", "id"]).select("feed_token", "id", "rows", "distinct_rows")
 
 
