@@ -162,3 +162,14 @@ def test_growth_trends(spark, golden):
     assert ca[0].stations_yoy_growth_pct is None
     assert ca[1].stations_yoy_growth_pct == 0
     assert ca[2].stations_yoy_growth_pct == pytest.approx(50)
+
+
+def test_all_declared_checks_pass_on_clean_input(spark, golden, tmp_path):
+    from gridgap.plans import refresh
+
+    counts, report = refresh.refresh_warehouse(
+        refresh.current_inputs(spark, golden), str(tmp_path / "wh"), as_of_year=2022, fail_on_check_failure=True
+    )
+    assert report.count() == 145
+    assert report.where("status <> 'pass'").count() == 0
+    assert dict(counts.collect())["fct_stations_by_state_year"] == 4 * 28
