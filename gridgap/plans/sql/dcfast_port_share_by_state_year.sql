@@ -40,7 +40,8 @@ dense AS (
            coalesce(s.new_level2_ports, 0)::BIGINT AS new_level2_ports,
            coalesce(s.new_dcfast_ports, 0)::BIGINT AS new_dcfast_ports,
            coalesce(s.new_total_ports, 0)::BIGINT AS new_total_ports
-    FROM state_dim d CROSS JOIN range(1995, 2027) g(y)
+    FROM (SELECT *, unnest(range(1995, 2027)) AS y FROM state_dim) g
+    JOIN state_dim d ON d.state_fips = g.state_fips
     LEFT JOIN series s ON s.state_fips = d.state_fips AND s.vintage_year = g.y
 ),
 state_year AS (
