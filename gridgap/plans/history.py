@@ -228,9 +228,9 @@ def network_churn(records: DataFrame) -> DataFrame:
     listed = (
         records.where(scope_condition() & blank_to_null("ev_network").isNotNull())
         .select("feed_token", "ev_network", "id")
-        .distinct()
         .join(seq, "feed_token")
-        .drop("feed_token")
+        .select("seq", "ev_network", "id")
+        .distinct()
     )
     shifted = listed.select((F.col("seq") + 1).alias("seq"), "ev_network", "id", F.lit(True).alias("_before"))
     last = seq.agg(F.max("seq")).scalar()
