@@ -7,9 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from gridgap.session import new_work_dir
 from gridgap.sources.tables import read_table
 
-# ASCII white space as a Java regular expression and as plain characters.
+# ASCII white space as a regular expression.
 SPACE_PATTERN = r"[\x20\x09-\x0D]+"
-SPACES = " \t\n\x0b\x0c\r"
 
 
 def documents(spark: SparkSession, base_dir: str) -> DataFrame:
