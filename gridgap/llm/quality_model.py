@@ -161,6 +161,6 @@ def quality_scores(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def keep_good(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
-    """Documents that the model accepts, with their own columns; it learns from the landed tables."""
-    scores = score_udf(spark, *train_on_labels(tables.documents(spark, base_dir), tables.labels(spark, base_dir)))
+    """Documents that the model accepts, with their own columns; it learns from those that have a label."""
+    scores = score_udf(spark, *train_on_labels(docs, tables.labels(spark, base_dir)))
     return docs.where(scores("text") >= ACCEPT_SCORE)

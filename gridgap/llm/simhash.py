@@ -21,12 +21,15 @@ from pyspark.sql.functions import pandas_udf
 
 from gridgap.llm import tables
 from gridgap.llm.components import connected_components
+from gridgap.operators.conform import bounded_broadcast
 
 SHINGLE_WORDS = 3
 MAX_BITS = 3
 HASH_SEED = 42
 # Shingle hashes whose bits are counted at once; bounds memory for long texts.
 HASHES_PER_BLOCK = 1 << 16
+# Documents to drop up to this many are broadcast; more join by shuffle.
+BROADCAST_IDS = 2_000_000
 # Buckets with more distinct fingerprints are split by further bits before any comparison.
 BUCKET_MAX = 1024
 ALL_BITS = (1 << 64) - 1
@@ -176,3 +179,12 @@ def near_duplicates(
 def simhash_components(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every document with its fingerprint and the smallest document it is a near copy of."""
     return near_duplicates(tables.documents(spark, base_dir))
+
+
+def keep_one_copy(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
+    """Documents without those that are near copies of a smaller doc_id, with their own columns.
+
+    Rows that repeat one doc_id count as the same document and stay together.
+    """
+    copies = near_duplicates(docs).where("doc_id != component_id").select("doc_id").distinct()
+    return docs.join(bounded_broadcast(tables.written(copies, "copies"), BROADCAST_IDS), "doc_id", "left_anti")
