@@ -29,6 +29,8 @@ MAX_DOCUMENT_SHARE = 0.05
 STEP_WORDS = 8
 STEPS_PER_WINDOW = 4
 MIN_COSINE = 0.3
+# A stretch must also hold this part of the passage's weight, less for passages longer than a stretch.
+MIN_COVERAGE = 0.25
 # A candidate must share this part of the passage's telling words before word order is compared.
 MIN_TELLING_SHARE = 0.34
 # Share of a passage's words found in order: enough alone, and enough together with the answer.
@@ -83,11 +85,12 @@ def term_weights(frequencies: np.ndarray, documents: int) -> np.ndarray:
     return np.where(common, np.float32(0), np.maximum(weights, np.float32(0.1)))
 
 
-def tfidf(text: str | None, weights: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """A passage's terms and their values, of length one together."""
+def tfidf(text: str | None, weights: np.ndarray) -> tuple[np.ndarray, np.ndarray, float]:
+    """A passage's terms, their values scaled to a vector of length one, and its length before."""
     terms, counts = np.unique(buckets_of(words_of(text)), return_counts=True)
     values = counts * weights[terms]
-    return terms, values / max(float(np.linalg.norm(values)), 1e-9)
+    length = float(np.linalg.norm(values))
+    return terms, values / max(length, 1e-9), length
 
 
 def _used_terms(passages: DataFrame, weights) -> np.ndarray:
@@ -127,7 +130,7 @@ def latent_space(passages: DataFrame, weights: np.ndarray, rank: int = RANK) ->
             total = np.zeros_like(factor)
             for batch in batches:
                 for text in batch["text"]:
-                    terms, values = tfidf(text, shared_weights.value)
+                    terms, values, _ = tfidf(text, shared_weights.value)
                     at = lines[terms]
                     np.add.at(total, at, np.outer(values, values @ factor[at]).astype(np.float32))
             starts = range(0, len(total), LINES_PER_PART)
@@ -189,7 +192,7 @@ class PassageIndex:
         self.line, self.scaled = line, vectors.copy()
         used = np.flatnonzero(line)
         self.scaled[line[used]] *= weights[used, None]
-        self.passages, latent = [], []
+        self.passages, latent, lengths = [], [], []
         for item, text, answer in rows:
             words = words_of(text)
             closing = words_of(answer) or words[-ANSWER_WORDS:]
@@ -197,9 +200,14 @@ class PassageIndex:
             self.passages.append(
                 Passage(item, len(words), positions_of(words), telling, positions_of(closing), len(closing))
             )
-            terms, values = tfidf(text, weights)
+            terms, values, length = tfidf(text, weights)
             latent.append(values @ vectors[line[terms]])
-        self.latent = _unit(np.array(latent, np.float32).reshape(len(rows), vectors.shape[1]))
+            lengths.append(length)
+        found = np.array(latent, np.float32).reshape(len(rows), vectors.shape[1])
+        self.latent = _unit(found)
+        sizes = np.array([max(passage.size, 1) for passage in self.passages])
+        reachable = np.minimum(1.0, STEPS_PER_WINDOW * STEP_WORDS / sizes)
+        self.least = (MIN_COVERAGE * reachable * np.array(lengths) * np.linalg.norm(found, axis=1)).astype(np.float32)
 
     def _windows(self, words: list[bytes]) -> Iterator[tuple[int, np.ndarray]]:
         """(first step, latent vector) blocks of all stretches that hold a benchmark term."""
@@ -225,8 +233,10 @@ class PassageIndex:
         words = words_of(text)
         best: dict[int, tuple[str, int, float, float]] = {}
         for starts, windows in self._windows(words):
-            cosines = _unit(windows) @ self.latent.T
-            for window, number in zip(*np.nonzero((cosines >= MIN_COSINE) & _peaks(starts, cosines))):
+            products = windows @ self.latent.T
+            cosines = products / np.maximum(np.linalg.norm(windows, axis=1, keepdims=True), np.float32(1e-9))
+            close = (cosines >= MIN_COSINE) & (products >= self.least)
+            for window, number in zip(*np.nonzero(close & _peaks(starts, cosines) if close.any() else close)):
                 passage, start = self.passages[number], int(starts[window])
                 stretch = words[max(0, start - passage.size) : start + STEP_WORDS * STEPS_PER_WINDOW + passage.size]
                 if len(passage.telling.intersection(stretch)) < MIN_TELLING_SHARE * len(passage.telling):
