@@ -8,11 +8,16 @@ links gives each message its thread. All of it runs as built-in functions.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gridgap.llm import tables
+from gridgap.operators.conform import bounded_broadcast
 
+# Replies up to this many are broadcast; more join by shuffle.
+BROADCAST_REPLIES = 1_000_000
 QUOTE_MARKS = r"^(?:[ \t]*>)+"
 # Lines that announce a quote, in the four languages of the corpus.
 ATTRIBUTION = r"(?i)^.{0,200}\b(?:wrote|schrieb|a écrit|escribió) ?:\s*$"
@@ -68,39 +73,50 @@ def threads(links: DataFrame) -> DataFrame:
     Each pass doubles how far every message looks back, so the number of passes
     is the logarithm of the longest chain of replies.
     """
-    jumps = tables.written(links.select("conv_id", "turn", F.col("reply_to").alias("thread"), F.lit(1).alias("reply_depth")), "replies")
+    finished: list[DataFrame] = []
+    waiting = tables.written(
+        links.select("conv_id", "turn", F.col("reply_to").alias("thread"), F.lit(1).alias("reply_depth"), F.lit(True).alias("open")),
+        "replies",
+    )
     while True:
-        onward = jumps.select("conv_id", F.col("turn").alias("thread"), F.col("thread").alias("further"), F.col("reply_depth").alias("more"))
-        stepped = jumps.join(onward, ["conv_id", "thread"], "left")
+        onward = reduce(DataFrame.union, finished, waiting).select(
+            "conv_id",
+            F.col("turn").alias("thread"),
+            F.col("thread").alias("further"),
+            F.col("reply_depth").alias("more"),
+            F.col("open").alias("open_there"),
+        )
         moved = tables.written(
-            stepped.select(
+            waiting.join(onward, ["conv_id", "thread"], "left").select(
                 "conv_id",
                 "turn",
                 F.coalesce("further", "thread").alias("thread"),
                 (F.col("reply_depth") + F.coalesce("more", F.lit(0))).alias("reply_depth"),
-                F.col("further").isNotNull().alias("moved"),
+                F.coalesce("open_there", F.lit(False)).alias("open"),
             ),
             "replies",
         )
-        jumps = moved.drop("moved")
-        if moved.where("moved").isEmpty():
-            return jumps
+        finished.append(moved.where("NOT open"))
+        waiting = moved.where("open")
+        if waiting.isEmpty():
+            return reduce(DataFrame.union, finished).drop("open")
 
 
 def unquoted_conversations(messages: DataFrame) -> DataFrame:
-    """Messages without their quotes, in reply order.
+    """Messages without their quotes, each with its place in the conversation.
 
     `messages` holds (conv_id, turn, role, text). Returns (conv_id, thread,
-    turn, reply_to, reply_depth, quote_levels, role, text) sorted by
-    conversation, thread and turn, so a reply always follows what it answers.
+    turn, reply_to, reply_depth, quote_levels, role, text). Ordered by
+    conv_id, thread and turn, every reply follows what it answers; the rows
+    come unsorted, so texts are not shuffled.
     Messages that quote nothing known start a thread; NULL texts stay NULL,
     rows with a NULL conversation or turn are kept unlinked, repeated rows stay.
     """
     links = tables.written(reply_links(messages), "reply-links")
-    replies = links.join(threads(links), ["conv_id", "turn"])
+    replies = tables.written(links.join(threads(links), ["conv_id", "turn"]), "placed-replies")
     return (
         messages.select("conv_id", "turn", "role", own_text(F.col("text")).alias("text"))
-        .join(replies, ["conv_id", "turn"], "left")
+        .join(bounded_broadcast(replies, BROADCAST_REPLIES), ["conv_id", "turn"], "left")
         .select(
             "conv_id",
             F.coalesce("thread", "turn").alias("thread"),
@@ -111,5 +127,4 @@ def unquoted_conversations(messages: DataFrame) -> DataFrame:
             "role",
             "text",
         )
-        .orderBy("conv_id", "thread", "turn")
     )
