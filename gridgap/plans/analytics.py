@@ -110,7 +110,11 @@ def growth_trends(series: DataFrame, adopt: DataFrame, population: DataFrame) ->
     base = series.withColumnRenamed("vintage_year", "year").withColumn(
         "prior_year_cumulative_stations", prior_value("cumulative_stations", ["state_fips"], [F.col("year")])
     )
-    demand = adopt.select(
+    # A state and year may be registered twice; the row with most vehicles counts, so the key stays unique.
+    # Of exact repeats only the first is compared with an earlier year; the others show no growth.
+    most = [F.desc("bev_count"), F.desc("phev_count"), F.desc_nulls_last("yoy_growth_pct")]
+    once = latest_per_key(adopt, ["state_fips", "registration_year"], most)
+    demand = once.select(
         "state_fips",
         F.col("registration_year").alias("year"),
         "bev_count",

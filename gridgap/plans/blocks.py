@@ -41,7 +41,7 @@ from gridgap.quality.checks import (
 )
 from gridgap.session import new_work_dir
 from gridgap.sinks.publish import publish, publish_view, read_current
-from gridgap.sources.population import MATRIX_TYPE, validate_payloads
+from gridgap.sources.population import matrix, validate_payloads
 from gridgap.sources.stations import newest_snapshot, typed_stations
 
 K = list(STATE_KEYS)
@@ -76,7 +76,7 @@ def scan_json_matrix(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def _matrix_rows(parsed: DataFrame) -> DataFrame:
-    rows = F.posexplode(F.from_json("body", MATRIX_TYPE))
+    rows = F.posexplode(matrix(F.col("body")))
     return (
         parsed.select("payload_id", "vintage", rows.alias("pos", "row"))
         .where(F.col("pos") > 0)
@@ -251,8 +251,9 @@ def latest_per_key_rows(spark: SparkSession, base_dir: str) -> DataFrame:
 def lag_prior_value(spark: SparkSession, base_dir: str) -> DataFrame:
     """Each registration row with the state's previous row's vehicle total."""
     adopt = _adoption(spark, base_dir)
-    return adopt.select(*K, "registration_year", "total_ev_count").withColumn(
-        "prior_total", prior_value("total_ev_count", ["state_fips"], [F.col("registration_year")])
+    order = [F.col(c) for c in ("registration_year", "bev_count", "phev_count")]
+    return adopt.withColumn("prior_total", prior_value("total_ev_count", ["state_fips"], order)).select(
+        *K, "registration_year", "total_ev_count", "prior_total"
     )
 
 

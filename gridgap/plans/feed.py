@@ -48,10 +48,14 @@ def load_station_snapshots(records: DataFrame, envelopes: DataFrame, root: str,
             record_rejection(spark, root, table, row["feed_token"])
     if not accepted:
         return last
-    token = accepted[-1]
+    publish_snapshot(records, root, accepted[-1], table)
+    return accepted[-1]
+
+
+def publish_snapshot(records: DataFrame, root: str, token: str, table: str = RAW_STATIONS) -> None:
+    """Replace the raw station table with one snapshot, whether it is newer or older than the published one."""
     snapshot = in_scope(records.where(F.col("feed_token") == token))
     publish(typed_stations(snapshot), root, table, token)
-    return token
 
 
 def station_feed_ingest(spark: SparkSession, base_dir: str, warehouse_dir: str | None = None) -> DataFrame:

@@ -20,7 +20,7 @@ from gridgap import params
 from gridgap.plans import inputs
 from gridgap.plans.analytics import growth_trends, ranked_cities, region_rollup, state_overview
 from gridgap.plans.curated import adoption, city_supply, state_supply, state_year_series
-from gridgap.plans.feed import RAW_STATIONS, change_gate, load_station_snapshots
+from gridgap.plans.feed import RAW_STATIONS, change_gate, publish_snapshot
 from gridgap.plans.staging import (
     conform_population,
     conform_registrations,
@@ -263,11 +263,12 @@ def run_daily(
     else:
         records = inputs.station_records(spark, base_dir)
         envelopes = inputs.feed_envelopes(spark, base_dir)
-        status = snapshot_status(records, envelopes).where(F.col("feed_token") == token).collect()
+        pages = envelopes.where(F.col("feed_token") == token)
+        status = snapshot_status(records.where(F.col("feed_token") == token), pages).collect()
         if status and status[0]["accepted"]:
             action = "loaded"
-            snapshot = records.where(F.col("feed_token") == token)
-            load_station_snapshots(snapshot, envelopes.where(F.col("feed_token") == token), root)
+            # The feed may go back to an older token; the gate's choice is published all the same.
+            publish_snapshot(records, root, token)
             src = current_inputs(spark, base_dir)
             src.stations = read_current(spark, root, RAW_STATIONS)
             refresh_warehouse(src, root, as_of_year, loaded_at, fail_on_check_failure=False)

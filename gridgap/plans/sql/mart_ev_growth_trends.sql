@@ -99,6 +99,7 @@ SELECT s.state_fips, s.state_abbr, s.state_name, s.vintage_year AS year,
        s.prior AS prior_year_cumulative_stations,
        CASE WHEN s.prior > 0 THEN (s.cumulative_stations - s.prior)::DOUBLE * 100 / s.prior END AS stations_yoy_growth_pct
 FROM (SELECT *, lag(cumulative_stations) OVER (PARTITION BY state_fips ORDER BY vintage_year) AS prior FROM state_year) s
-LEFT JOIN adoption_growth a ON a.state_fips = s.state_fips AND a.registration_year = s.vintage_year
+LEFT JOIN (SELECT * FROM adoption_growth QUALIFY row_number() OVER (PARTITION BY state_fips, registration_year ORDER BY bev_count DESC, phev_count DESC, yoy_growth_pct DESC NULLS LAST) = 1) a
+  ON a.state_fips = s.state_fips AND a.registration_year = s.vintage_year
 LEFT JOIN (SELECT * FROM population QUALIFY row_number() OVER (PARTITION BY state_fips ORDER BY acs_year DESC, population DESC) = 1) p
   ON p.state_fips = s.state_fips

@@ -10,15 +10,22 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 MATRIX_TYPE = "array<array<string>>"
-INTEGER_TEXT = "^-?[0-9]+$"
+INTEGER_TEXT = r"\A-?[0-9]+\z"
 
 
-# Upper bound for "every row after the header" in slice().
-_ALL_ROWS = 1 << 30
+def matrix(body: Column) -> Column:
+    """The body as an array of arrays of text; NULL unless all of it is one JSON array.
+
+    The body is read as the only entry of an outer array, so text behind it
+    makes the whole unreadable and a second value makes two entries.
+    """
+    outer = F.from_json(F.concat(F.lit("["), body, F.lit("]")), f"array<{MATRIX_TYPE}>")
+    return F.when(F.size(outer) == 1, outer[0])
 
 
 def _data_rows(body: Column) -> Column:
-    return F.slice(F.from_json(body, MATRIX_TYPE), 2, _ALL_ROWS)
+    rows = matrix(body)
+    return F.slice(rows, F.lit(2), F.greatest(F.size(rows) - 1, F.lit(0)))
 
 
 def _bad_row(row: Column) -> Column:
