@@ -192,3 +192,14 @@ def test_quotes_become_threads(spark):
     found = {(r["conv_id"], r["turn"]): (r["thread"], r["reply_to"], r["reply_depth"], r["text"]) for r in got}
     assert found[1, 2] == (0, 1, 2, "Good to hear.") and found[1, 4] == (3, 3, 1, "Yes")
     assert found[2, 0] == (0, None, 0, None) and found[None, 0] == (0, None, 0, "lost") and len(got) == len(rows)
+
+
+def test_texts_encode_and_decode_as_the_tokenizer_does(spark):
+    rows = [(1, "The quick brown fox, isn't it?"), (2, None), (3, ""), (4, "Ünïcode \u4e2d\u6587 \U0001f600 x\x00y"), (5, "ab" * 3000), (1, "a\u00a0b")]
+    found = bpe.encode_documents(spark.createDataFrame(rows, "doc_id long, text string").repartition(1)).collect()
+    tokenizer = Tokenizer.from_file(bpe.default_tokenizer())
+    assert len(found) == len(rows)
+    for row in found:
+        ids = tokenizer.encode(row["text"] or "", add_special_tokens=False).ids
+        assert np.frombuffer(row["ids"], "<u4").tolist() == ids
+        assert row["decoded"] == tokenizer.decode(ids, skip_special_tokens=False)
