@@ -13,6 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from gridgap.operators.conform import bounded_broadcast
 from gridgap.session import shared_dir
 
 
@@ -47,7 +48,7 @@ def row_number_within(df: DataFrame, group: list[str], order: list[Column], name
     ranked = global_row_number(df, [F.col(g).asc() for g in group] + order, "_global")
     starts = ranked.groupBy(*group).agg(F.min("_global").alias("_start"))
     return (
-        ranked.join(starts, group)
+        ranked.join(bounded_broadcast(starts), group)
         .withColumn(name, (F.col("_global") - F.col("_start") + 1).cast("int"))
         .drop("_global", "_start")
     )

@@ -19,7 +19,7 @@ from gridgap.operators.conform import STATE_KEYS, enrich
 from gridgap.operators.ranking import global_row_number, row_number_within
 from gridgap.operators.series import densify, latest_per_key, prior_value, running_totals, year_grid
 from gridgap.plans import inputs
-from gridgap.plans.analytics import latest_adoption, mart_state_ev_overview, mart_stations_by_region, mart_top_cities
+from gridgap.plans.analytics import latest_adoption, mart_state_ev_overview, mart_stations_by_region
 from gridgap.plans.curated import (
     adoption,
     city_supply,
@@ -27,6 +27,7 @@ from gridgap.plans.curated import (
     fct_stations_by_state_year,
     series_stations,
 )
+from gridgap.plans.reports import top_n_cities
 from gridgap.plans.staging import conform_registrations, current_scoped_records, current_stations, population_rows
 from gridgap.quality.checks import (
     ACCEPTED_VALUES,
@@ -281,7 +282,7 @@ def rank_within_group(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def top_n_by_rank(spark: SparkSession, base_dir: str, n: int = params.TOP_N_CITIES) -> DataFrame:
     """Ranked cities whose national rank is at most n."""
-    return mart_top_cities(spark, base_dir).where(F.col("national_rank") <= n)
+    return top_n_cities(spark, base_dir, n)
 
 
 # ---------------------------------------------------------------- scalar functions

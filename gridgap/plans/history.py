@@ -19,7 +19,7 @@ from gridgap.operators.conform import bounded_broadcast
 from gridgap.operators.ranking import small_row_number
 from gridgap.plans import inputs
 from gridgap.session import new_work_dir
-from gridgap.sinks.publish import publish
+from gridgap.sinks.publish import latest_entry, publish, read_current
 from gridgap.sources.stations import accepted_tokens, scope_condition
 from gridgap.plans.staging import stg_stations
 
@@ -36,15 +36,15 @@ def snapshot_sequence(tokens: DataFrame) -> DataFrame:
 def station_snapshot_key_duplicates(spark: SparkSession, base_dir: str) -> DataFrame:
     """Station ids delivered more than once within one snapshot, and how many distinct rows they carry.
 
-    Both counts are aggregates that combine map-side: identical repeats of a
-    hot id collapse before the shuffle, and the two results meet as one row
-    per (snapshot, id).
+    Only the rows of repeated keys are compared in full, and identical repeats
+    of a hot id collapse before the shuffle.
     """
     records = inputs.station_records(spark, base_dir)
     keys = records.groupBy("feed_token", "id").agg(F.count(F.lit(1)).alias("rows")).where(F.col("rows") > 1)
     whole_row = F.struct(*[F.col(c) for c in records.columns]).alias("_row")
     distinct = (
-        records.select("feed_token", "id", whole_row)
+        records.join(keys, ["feed_token", "id"], "left_semi")
+        .select("feed_token", "id", whole_row)
         .distinct()
         .groupBy("feed_token", "id")
         .agg(F.count(F.lit(1)).alias("distinct_rows"))
@@ -75,9 +75,10 @@ def network_history_by_snapshot(spark: SparkSession, base_dir: str) -> DataFrame
 
 
 def _versions(records: DataFrame, seq: DataFrame) -> DataFrame:
-    """Distinct (seq, id, row) where row is every field but the envelope and token."""
+    """Distinct (seq, id, row) where row is a digest of every field but the envelope and token."""
     fields = [c for c in records.columns if c not in ("envelope_id", "feed_token")]
-    rows = records.select("feed_token", "id", F.struct(*fields).alias("row")).distinct()
+    content = F.to_json(F.struct(*fields), {"ignoreNullFields": "false"})
+    rows = records.select("feed_token", "id", F.sha2(content, 256).alias("row")).distinct()
     return rows.join(seq, "feed_token").drop("feed_token")
 
 
@@ -155,58 +156,45 @@ def status_transitions(spark: SparkSession, base_dir: str) -> DataFrame:
 MASTER = "station_master"
 
 
-def _snapshot_versions(records: DataFrame, token: str) -> DataFrame:
-    """One row per id of a snapshot: its row with the greatest updated_at."""
-    snap = records.where(F.col("feed_token") == token).select(
+def _sightings(records: DataFrame) -> DataFrame:
+    """Every delivered row with an id as a station version first and last seen in its snapshot."""
+    return records.where("id IS NOT NULL").select(
         "id",
-        F.struct(
-            iso_instant("updated_at").alias("updated_at"),
-            blank_to_null("status_code").alias("status_code"),
-            as_date("open_date").alias("open_date"),
-        ).alias("v"),
-    )
-    return snap.groupBy("id").agg(F.max("v").alias("v")).select(
-        "id",
-        F.lit(token).alias("first_seen_token"),
-        F.lit(token).alias("last_seen_token"),
-        F.col("v.status_code").alias("status_code"),
-        F.col("v.open_date").alias("open_date"),
-        F.col("v.updated_at").alias("updated_at"),
+        F.col("feed_token").alias("first_seen_token"),
+        F.col("feed_token").alias("last_seen_token"),
+        blank_to_null("status_code").alias("status_code"),
+        as_date("open_date").alias("open_date"),
+        iso_instant("updated_at").alias("updated_at"),
     )
 
 
-def merge_snapshot(master: DataFrame | None, snapshot: DataFrame) -> DataFrame:
-    """Upsert one snapshot's versions into the station master, keyed by id."""
-    if master is None:
-        return snapshot
-    m, s = master.alias("m"), snapshot.alias("s")
-    seen = F.col("s.id").isNotNull()
-    return m.join(s, F.col("m.id") == F.col("s.id"), "full_outer").select(
-        F.coalesce("s.id", "m.id").alias("id"),
-        F.coalesce("m.first_seen_token", "s.first_seen_token").alias("first_seen_token"),
-        F.coalesce("s.last_seen_token", "m.last_seen_token").alias("last_seen_token"),
-        F.when(seen, F.col("s.status_code")).otherwise(F.col("m.status_code")).alias("status_code"),
-        F.when(seen, F.col("s.open_date")).otherwise(F.col("m.open_date")).alias("open_date"),
-        F.when(seen, F.col("s.updated_at")).otherwise(F.col("m.updated_at")).alias("updated_at"),
-    )
+def merge_sightings(sightings: DataFrame) -> DataFrame:
+    """One row per id: first and last sighting, and the newest row of the last snapshot that lists it."""
+    newest = F.max(F.struct("last_seen_token", "updated_at", "status_code", "open_date"))
+    merged = sightings.groupBy("id").agg(F.min("first_seen_token").alias("first_seen_token"), newest.alias("v"))
+    return merged.select("id", "first_seen_token", "v.last_seen_token", "v.status_code", "v.open_date", "v.updated_at")
 
 
 def build_station_master(records: DataFrame, envelopes: DataFrame, root: str) -> DataFrame:
-    """Merge every accepted snapshot, oldest first, into a persistent master table.
+    """Merge every accepted snapshot into the warehouse's station master.
 
-    Each merged version is written and read back before the next merge, so
-    lineage stays one snapshot deep. Rejected snapshots are never merged.
+    The published master takes part like one more delivery, so first sightings
+    survive when older snapshots are no longer delivered, and merging a
+    snapshot again changes nothing. Rejected snapshots are never merged.
     """
     spark = records.sparkSession
-    tokens = [r["feed_token"] for r in accepted_tokens(records, envelopes).orderBy("feed_token").collect()]
-    master = None
-    for token in tokens:
-        merged = merge_snapshot(master, _snapshot_versions(records, token))
-        master = spark.read.parquet(publish(merged, root, MASTER, token).path)
-    if master is None:
-        master = _snapshot_versions(records, "").limit(0)
-    newest = tokens[-1] if tokens else None
-    return master.withColumn("is_current", F.col("last_seen_token") == F.lit(newest)).select(
+    tokens = [r["feed_token"] for r in accepted_tokens(records, envelopes).collect()]
+    sightings = _sightings(records.where(F.col("feed_token").isin(tokens)))
+    published = latest_entry(spark, root, MASTER)
+    if published is not None:
+        sightings = sightings.unionByName(read_current(spark, root, MASTER))
+        tokens.append(published["token"])
+    if tokens:
+        publish(merge_sightings(sightings), root, MASTER, max(tokens))
+        master = read_current(spark, root, MASTER)
+    else:
+        master = merge_sightings(sightings)
+    return master.withColumn("is_current", F.col("last_seen_token") == F.lit(max(tokens, default=None))).select(
         "id", "first_seen_token", "last_seen_token", "is_current", "status_code", "open_date", "updated_at"
     )
 

@@ -9,6 +9,7 @@ failed build leaves the previously published versions readable.
 
 from __future__ import annotations
 
+import datetime as dt
 from dataclasses import dataclass
 
 from pyspark import StorageLevel
@@ -30,9 +31,6 @@ from gridgap.plans.staging import (
 )
 from gridgap.quality.checks import ChecksFailed, check_models, failed_checks
 from gridgap.quality.declarations import (
-    ANALYTICS_MODELS,
-    CURATED_MODELS,
-    STAGING_MODELS,
     all_checks,
     analytics_checks,
     curated_checks,
@@ -73,27 +71,34 @@ def staging_models(src: WarehouseInputs, loaded_at: str) -> dict[str, DataFrame]
     }
 
 
-def lazy_models(src: WarehouseInputs, as_of_year: int, loaded_at: str) -> dict[str, DataFrame]:
-    """All eleven models as lazy plans (nothing is stored)."""
-    stg = staging_models(src, loaded_at)
-    state = state_supply(stg["stg_stations"])
-    city = city_supply(stg["stg_stations"])
-    series = state_year_series(stg["stg_stations"], src.dim, as_of_year)
-    adopt = adoption(stg["stg_registrations"])
-    overview = state_overview(state, src.dim, adopt, stg["stg_population"])
+def curated_models(stg: dict[str, DataFrame], dim: DataFrame, as_of_year: int) -> dict[str, DataFrame]:
+    return {
+        "fct_stations_by_state": state_supply(stg["stg_stations"]),
+        "fct_stations_by_city": city_supply(stg["stg_stations"]),
+        "fct_stations_by_state_year": state_year_series(stg["stg_stations"], dim, as_of_year),
+        "fct_ev_adoption_by_state_year": adoption(stg["stg_registrations"]),
+    }
+
+
+def analytics_models(stg: dict[str, DataFrame], facts: dict[str, DataFrame], dim: DataFrame) -> dict[str, DataFrame]:
+    """The four marts; ranking the cities runs jobs of its own."""
+    adopt = facts["fct_ev_adoption_by_state_year"]
+    overview = state_overview(facts["fct_stations_by_state"], dim, adopt, stg["stg_population"])
     return {
-        **stg,
-        "fct_stations_by_state": state,
-        "fct_stations_by_city": city,
-        "fct_stations_by_state_year": series,
-        "fct_ev_adoption_by_state_year": adopt,
         "mart_state_ev_overview": overview,
-        "mart_ev_growth_trends": growth_trends(series, adopt, stg["stg_population"]),
+        "mart_ev_growth_trends": growth_trends(facts["fct_stations_by_state_year"], adopt, stg["stg_population"]),
         "mart_stations_by_region": region_rollup(overview),
-        "mart_top_cities": ranked_cities(city),
+        "mart_top_cities": ranked_cities(facts["fct_stations_by_city"]),
     }
 
 
+def lazy_models(src: WarehouseInputs, as_of_year: int, loaded_at: str) -> dict[str, DataFrame]:
+    """All eleven models without storing any."""
+    stg = staging_models(src, loaded_at)
+    facts = curated_models(stg, src.dim, as_of_year)
+    return {**stg, **facts, **analytics_models(stg, facts, src.dim)}
+
+
 def build_warehouse(
     src: WarehouseInputs, root: str, as_of_year: int, loaded_at: str, sizes: dict[str, int] | None = None
 ) -> dict[str, DataFrame]:
@@ -103,14 +108,14 @@ def build_warehouse(
     recorded at publication.
     """
     spark = src.dim.sparkSession
-    built = {name: publish_view(df, name) for name, df in staging_models(src, loaded_at).items()}
+    built = staging_models(src, loaded_at)
     sizes = sizes if sizes is not None else {}
     written: list[Published] = []
 
     def store(layer: str, name: str, df: DataFrame) -> DataFrame:
         version = write_version(df, root, f"{layer}.{name}")
         written.append(version)
-        built[name] = publish_view(spark.read.parquet(version.path), name)
+        built[name] = spark.read.parquet(version.path)
         sizes[name] = version.rows
         return built[name]
 
@@ -123,9 +128,9 @@ def build_warehouse(
     store("analytics", "mart_ev_growth_trends", growth_trends(series, adopt, built["stg_population"]))
     store("analytics", "mart_stations_by_region", region_rollup(overview))
     store("analytics", "mart_top_cities", ranked_cities(city))
-    # Every table of the build becomes current at once.
+    # Every table of the build becomes current at once; a build that stops before leaves tables and views as they were.
     record_versions(spark, root, written)
-    return built
+    return {name: publish_view(df, name) for name, df in built.items()}
 
 
 ROW_COUNT_SCHEMA = StructType([StructField("model", StringType()), StructField("row_count", LongType())])
@@ -182,28 +187,28 @@ def warehouse_refresh(
     return counts
 
 
-def _report(spark: SparkSession, base_dir: str, names: tuple[str, ...], checks, as_of_year: int, loaded_at: str) -> DataFrame:
-    src = current_inputs(spark, base_dir)
-    models = lazy_models(src, as_of_year, loaded_at)
-    return check_models({n: models[n] for n in names}, checks, {"state_dim": src.dim})
-
-
 def staging_checks_report(spark: SparkSession, base_dir: str, loaded_at: str = params.POPULATION_LOADED_AT) -> DataFrame:
     """The 21 declared checks of the staging views: failures and pass or fail per check."""
-    report = _report(spark, base_dir, STAGING_MODELS, staging_checks(), params.AS_OF_YEAR, loaded_at)
+    src = current_inputs(spark, base_dir)
+    report = check_models(staging_models(src, loaded_at), staging_checks(), {"state_dim": src.dim})
     return report.select("model", "check_name", "column_name", "failures", "status")
 
 
 def curated_checks_report(spark: SparkSession, base_dir: str, as_of_year: int = params.AS_OF_YEAR) -> DataFrame:
     """The 74 declared checks of the curated facts."""
-    return _report(spark, base_dir, CURATED_MODELS, curated_checks(), as_of_year, params.POPULATION_LOADED_AT)
+    src = current_inputs(spark, base_dir)
+    facts = curated_models(staging_models(src, params.POPULATION_LOADED_AT), src.dim, as_of_year)
+    return check_models(facts, curated_checks(), {"state_dim": src.dim})
 
 
 def analytics_checks_report(
     spark: SparkSession, base_dir: str, as_of_year: int = params.AS_OF_YEAR, loaded_at: str = params.POPULATION_LOADED_AT
 ) -> DataFrame:
     """The 50 declared checks of the analytics marts."""
-    return _report(spark, base_dir, ANALYTICS_MODELS, analytics_checks(), as_of_year, loaded_at)
+    src = current_inputs(spark, base_dir)
+    stg = staging_models(src, loaded_at)
+    marts = analytics_models(stg, curated_models(stg, src.dim, as_of_year), src.dim)
+    return check_models(marts, analytics_checks(), {"state_dim": src.dim})
 
 
 def check_suite(
@@ -234,16 +239,22 @@ def run_daily(
     base_dir: str,
     poll_id: int | None = None,
     warehouse_dir: str | None = None,
-    as_of_year: int = params.AS_OF_YEAR,
-    loaded_at: str = params.POPULATION_LOADED_AT,
+    as_of_year: int | None = None,
+    loaded_at: str | None = None,
 ) -> DataFrame:
     """One daily run: gate on the change token, load stations, rebuild and check.
 
+    The yearly series ends with the current year and rows are stamped with the
+    current time (UTC) unless other values are given.
+
     The gate is decided from the poll log before any delivery is read. The
     stored token is what the gate left after all earlier polls. Only a usable
     poll with a new token whose snapshot passes its count check loads; the
     warehouse is then rebuilt from the published station table and checked.
     """
+    now = dt.datetime.now(dt.timezone.utc)
+    as_of_year = as_of_year or now.year
+    loaded_at = loaded_at or f"{now:%Y-%m-%d %H:%M:%S}"
     root = warehouse_dir or new_work_dir(spark, "warehouse")
     polls = parse_polls(inputs.feed_polls(spark, base_dir))
     if poll_id is None:
@@ -277,6 +288,8 @@ def run_daily(
     return spark.createDataFrame([(int(poll_id), token, action)], RUN_SCHEMA)
 
 
-def daily_station_run(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Daily entry point for the newest poll: what the run did (loaded, skipped or failed)."""
-    return run_daily(spark, base_dir)
+def daily_station_run(
+    spark: SparkSession, base_dir: str, poll_id: int | None = None, warehouse_dir: str | None = None
+) -> DataFrame:
+    """Daily entry point for one poll, the newest by default: what the run did (loaded, skipped or failed)."""
+    return run_daily(spark, base_dir, poll_id, warehouse_dir)

@@ -20,7 +20,7 @@ from gridgap.functions.numbers import coalesce_zero, growth_pct, guarded_ratio,
 from gridgap.operators.conform import STATE_KEYS, conform_by_abbr, unmatched_by_abbr
 from gridgap.operators.ranking import small_row_number
 from gridgap.plans import inputs
-from gridgap.plans.analytics import mart_ev_growth_trends, mart_state_ev_overview, mart_top_cities
+from gridgap.plans.analytics import mart_ev_growth_trends, mart_state_ev_overview, national_order, state_order
 from gridgap.plans.curated import (
     adoption,
     city_supply,
@@ -288,8 +288,14 @@ def state_supply_gap_rank(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def top_n_cities(spark: SparkSession, base_dir: str, n: int = params.TOP_N_CITIES) -> DataFrame:
-    """The n cities with the most stations nationally, read from the ranked cities."""
-    return mart_top_cities(spark, base_dir).where(F.col("national_rank") <= n)
+    """The n cities with the most stations nationally, with both ranks.
+
+    Whatever city is ahead within its state is also ahead nationally, so ranks
+    over the first n rows equal those over all cities.
+    """
+    first = city_supply(_stations(spark, base_dir)).drop("total_level1_ports").orderBy(*national_order()).limit(n)
+    ranked = small_row_number(first, [], national_order(), "national_rank")
+    return small_row_number(ranked, ["state_fips"], state_order(), "state_rank")
 
 
 def dcfast_gap_cities(spark: SparkSession, base_dir: str, min_stations: int = params.DCFAST_GAP_MIN_STATIONS) -> DataFrame:

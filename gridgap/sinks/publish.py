@@ -136,17 +136,19 @@ def record_rejection(spark: SparkSession, root: str, table: str, token: str | No
         _append_log(spark, root, table, token, None, None, REJECTED)
 
 
-def current_path(spark: SparkSession, root: str, table: str) -> str | None:
-    row = _latest(spark, root, table)
-    return row["path"] if row else None
-
-
 def read_current(spark: SparkSession, root: str, table: str) -> DataFrame:
-    """The table's newest published version."""
-    path = current_path(spark, root, table)
-    if path is None:
+    """The table's newest published version, whether a batch load or a stream published it."""
+    entry = _latest(spark, root, table)
+    if entry is None:
         raise LookupError(f"no published version of {table} in {root}")
-    return spark.read.parquet(path)
+    rows = spark.read.parquet(entry["path"])
+    if entry["upto_batch"] is None:
+        return rows
+    # Tokens are ISO instants; left to itself, partition discovery would turn them into timestamps.
+    schema = StructType([f for f in rows.schema if f.name not in ("batch", "feed_token")])
+    staged = spark.read.schema(schema.add("batch", LongType()).add("feed_token", StringType())).parquet(entry["path"])
+    chosen = (F.col("feed_token") == entry["token"]) & (F.col("batch") <= entry["upto_batch"])
+    return staged.where(chosen).drop("batch", "feed_token")
 
 
 def table_size(spark: SparkSession, root: str, table: str) -> int | None:

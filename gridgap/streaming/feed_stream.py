@@ -30,7 +30,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import LongType, StringType
 
-from gridgap.sinks.publish import latest_entry, publish_staged
+from gridgap.sinks.publish import latest_entry, publish_staged, read_current
 from gridgap.sources.stations import envelope_schema, in_scope, raw_record_schema, typed_stations
 
 RAW_STATIONS = "raw_stations"
@@ -186,12 +186,9 @@ class FeedStream:
 
     def published_stations(self) -> DataFrame:
         """The published raw station table (empty when no snapshot was accepted yet)."""
-        entry = latest_entry(self.spark, self.root, RAW_STATIONS)
-        if entry is None:
+        if latest_entry(self.spark, self.root, RAW_STATIONS) is None:
             return typed_stations(self.spark.createDataFrame([], raw_record_schema()))
-        rows = self.spark.read.schema(self.staged_record_schema()).parquet(entry["path"])
-        chosen = rows.where((F.col("feed_token") == entry["token"]) & (F.col("batch") <= entry["upto_batch"]))
-        return chosen.drop("feed_token", "batch")
+        return read_current(self.spark, self.root, RAW_STATIONS)
 
     def monitor(self) -> DataFrame:
         """Per snapshot: declared against received records, arrival span and late pages."""

@@ -5,10 +5,10 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
-from gridgap.plans import analytics, curated, feed, inputs, reports
+from gridgap.plans import analytics, curated, feed, history, inputs, refresh, reports
 from gridgap.plans.feed import RAW_STATIONS, change_gate, load_station_snapshots
 from gridgap.session import new_work_dir
-from gridgap.sinks.publish import load_log, publish, read_current, stored_token
+from gridgap.sinks.publish import load_log, publish, publish_staged, read_current, stored_token
 
 
 def test_failed_write_keeps_previous_version(spark):
@@ -43,6 +43,41 @@ def test_rejected_snapshot_changes_nothing(spark, sf001):
     assert stored_token(spark, root, RAW_STATIONS) == accepted[-1]
 
 
+def test_one_reader_serves_streamed_and_loaded_versions(spark):
+    # Made-up staged batches of two snapshots; the last batch arrived after publication.
+    root = new_work_dir(spark, "wh")
+    older, newer = "2026-01-14T00:00:00Z", "2026-04-22T00:00:00Z"
+    staged = [(1, older, 0), (2, newer, 0), (3, newer, 1), (4, newer, 2)]
+    spark.createDataFrame(staged, "x int, feed_token string, batch long").write.partitionBy("batch", "feed_token").parquet(f"{root}/staged")
+    publish_staged(spark, root, "t", f"{root}/staged", newer, 1, 2)
+    assert sorted(map(tuple, read_current(spark, root, "t").collect())) == [(2,), (3,)]
+    publish(spark.createDataFrame([(9,)], "x int"), root, "t", older)
+    assert [tuple(r) for r in read_current(spark, root, "t").collect()] == [(9,)]
+
+
+def test_station_master_keeps_first_sightings_from_earlier_runs(spark, sf0001):
+    records, envelopes = inputs.station_records(spark, sf0001), inputs.feed_envelopes(spark, sf0001)
+    root = new_work_dir(spark, "wh")
+    first = sorted(map(tuple, history.build_station_master(records, envelopes, root).collect()))
+    newest = stored_token(spark, root, history.MASTER)
+    latest = F.col("feed_token") == newest
+    again = history.build_station_master(records.where(latest), envelopes.where(latest), root)
+    assert sorted(map(tuple, again.collect())) == first
+    assert len({row[1] for row in first}) > 1, "stations were first seen in several snapshots"
+
+
+def test_stopped_build_leaves_views_as_they_were(spark, sf0001, monkeypatch):
+    spark.createDataFrame([(7,)], "x int").createOrReplaceTempView("fct_stations_by_state")
+
+    def stop(_):
+        raise RuntimeError("stopped")
+
+    monkeypatch.setattr(refresh, "region_rollup", stop)
+    with pytest.raises(RuntimeError, match="stopped"):
+        refresh.warehouse_refresh(spark, sf0001)
+    assert [r.x for r in spark.table("fct_stations_by_state").collect()] == [7]
+
+
 def test_gate_triggers_on_every_change_even_back_to_an_older_token(spark):
     # Made-up poll log: tokens A, A, failure, B, B, then A again.
     t0 = dt.datetime(2026, 1, 1)
