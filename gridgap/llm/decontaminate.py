@@ -23,16 +23,16 @@ from gridgap.llm import tables
 
 BUCKETS = 1 << 18
 RANK = 256
-# Terms in more than this share of the documents say nothing about a passage.
-MAX_DOCUMENT_SHARE = 0.05
+# Least weight of a benchmark term, however many passages share it.
+MIN_WEIGHT = 0.1
 # A stretch of a document is STEPS_PER_WINDOW neighbouring steps of STEP_WORDS words.
 STEP_WORDS = 8
 STEPS_PER_WINDOW = 4
 MIN_COSINE = 0.3
 # A stretch must also hold this part of the passage's weight, less for passages longer than a stretch.
 MIN_COVERAGE = 0.25
-# A candidate must share this part of the passage's telling words before word order is compared.
-MIN_TELLING_SHARE = 0.34
+# A paraphrase must also share words with this part of the passage's weight.
+MIN_WEIGHT_SHARE = 0.34
 # Share of a passage's words found in order: enough alone, and enough together with the answer.
 VERBATIM_SHARE = 0.8
 PARAPHRASE_SHARE = 0.5
@@ -59,8 +59,12 @@ def buckets_of(words: list[bytes]) -> np.ndarray:
     return np.fromiter(map(zlib.crc32, words), np.uint32, len(words)) % BUCKETS
 
 
-def document_frequencies(docs: DataFrame) -> tuple[np.ndarray, int]:
-    """In how many documents each hashed term occurs, and the number of documents."""
+def term_weights(passages: DataFrame) -> np.ndarray:
+    """Inverse passage frequency of each hashed term: positive for every benchmark term, 0 for all others.
+
+    Only the benchmark decides, so a passage weighs the same however many
+    documents hold it.
+    """
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         found, rows = np.zeros(BUCKETS, np.int64), 0
@@ -71,18 +75,13 @@ def document_frequencies(docs: DataFrame) -> tuple[np.ndarray, int]:
         at = np.flatnonzero(found)
         yield pd.DataFrame({"bucket": np.append(at, -1), "n": np.append(found[at], rows)})
 
-    counts = docs.select("text").mapInPandas(count, "bucket long, n long").groupBy("bucket").agg(F.sum("n").alias("n"))
+    distinct = passages.select("text").distinct()
+    counts = distinct.mapInPandas(count, "bucket long, n long").groupBy("bucket").agg(F.sum("n").alias("n"))
     pairs = np.array([tuple(row) for row in counts.collect()] or [(-1, 0)], np.int64)  # BUCKETS + 1 rows at most
     frequencies = np.zeros(BUCKETS + 1, np.int64)
     frequencies[pairs[:, 0]] = pairs[:, 1]
-    return frequencies[:-1], int(frequencies[-1])
-
-
-def term_weights(frequencies: np.ndarray, documents: int) -> np.ndarray:
-    """Inverse document frequency; 0 for terms too common to tell passages apart."""
-    weights = np.log((documents + 1) / (frequencies + 0.5)).astype(np.float32)
-    common = frequencies > max(MAX_DOCUMENT_SHARE * documents, 2)
-    return np.where(common, np.float32(0), np.maximum(weights, np.float32(0.1)))
+    weights = np.maximum(np.log((frequencies[-1] + 1) / (frequencies[:-1] + 0.5)), MIN_WEIGHT)
+    return np.where(frequencies[:-1] > 0, weights, 0).astype(np.float32)
 
 
 def tfidf(text: str | None, weights: np.ndarray) -> tuple[np.ndarray, np.ndarray, float]:
@@ -93,29 +92,17 @@ def tfidf(text: str | None, weights: np.ndarray) -> tuple[np.ndarray, np.ndarray
     return terms, values / max(length, 1e-9), length
 
 
-def _used_terms(passages: DataFrame, weights) -> np.ndarray:
-    """Hashed terms with a weight that occur in any passage; BUCKETS at most."""
-
-    def terms(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            found = {int(b) for text in batch["text"] for b in np.unique(buckets_of(words_of(text))) if weights.value[b] > 0}
-            yield pd.DataFrame({"bucket": sorted(found)}, dtype="int64")
-
-    rows = passages.select("text").mapInPandas(terms, "bucket long").distinct().collect()
-    return np.array(sorted(row["bucket"] for row in rows), np.int64)
-
-
 def latent_space(passages: DataFrame, weights: np.ndarray, rank: int = RANK) -> tuple[np.ndarray, np.ndarray]:
     """Leading right singular vectors of the passages' TF-IDF matrix.
 
     Returns (line, vectors): line[bucket] is the row of `vectors` of a term, 0
-    (a row of zeros) for terms that tell no passage apart. Tasks multiply their
+    (a row of zeros) for terms that no passage holds. Tasks multiply their
     passages with a thin matrix and Spark adds up the products; only matrices
     of terms x rank reach the driver.
     """
     spark = passages.sparkSession
     shared_weights = spark.sparkContext.broadcast(weights)
-    used = _used_terms(passages, shared_weights)
+    used = np.flatnonzero(weights)
     line = np.zeros(BUCKETS, np.int32)
     line[used] = np.arange(1, len(used) + 1)
     rank = max(1, min(rank, len(used)))
@@ -180,7 +167,8 @@ class Passage:
     item: str
     size: int
     positions: dict[bytes, int]
-    telling: set[bytes]
+    weights: dict[bytes, float]
+    weight: float
     answer: dict[bytes, int]
     answer_size: int
 
@@ -196,9 +184,9 @@ class PassageIndex:
         for item, text, answer in rows:
             words = words_of(text)
             closing = words_of(answer) or words[-ANSWER_WORDS:]
-            telling = {word for word in words if weights[buckets_of([word])[0]] > 0}
+            weight_of = dict(zip(words, weights[buckets_of(words)].tolist()))
             self.passages.append(
-                Passage(item, len(words), positions_of(words), telling, positions_of(closing), len(closing))
+                Passage(item, len(words), positions_of(words), weight_of, sum(weight_of.values()), positions_of(closing), len(closing))
             )
             terms, values, length = tfidf(text, weights)
             latent.append(values @ vectors[line[terms]])
@@ -239,11 +227,15 @@ class PassageIndex:
             for window, number in zip(*np.nonzero(close & _peaks(starts, cosines) if close.any() else close)):
                 passage, start = self.passages[number], int(starts[window])
                 stretch = words[max(0, start - passage.size) : start + STEP_WORDS * STEPS_PER_WINDOW + passage.size]
-                if len(passage.telling.intersection(stretch)) < MIN_TELLING_SHARE * len(passage.telling):
+                shared = passage.positions.keys() & stretch
+                # No more words can be in order than are there at all.
+                most = sum(passage.positions[word].bit_count() for word in shared) / passage.size
+                telling = sum(passage.weights[word] for word in shared) >= MIN_WEIGHT_SHARE * passage.weight
+                if most < (PARAPHRASE_SHARE if telling else VERBATIM_SHARE):
                     continue
                 share = common_subsequence(stretch, passage.positions, passage.size) / passage.size
                 known = best.get(number)
-                if share < PARAPHRASE_SHARE or (known and known[3] >= share):
+                if share < (PARAPHRASE_SHARE if telling else VERBATIM_SHARE) or (known and known[3] >= share):
                     continue
                 if share < VERBATIM_SHARE and common_subsequence(stretch, passage.answer, passage.answer_size) < passage.answer_size:
                     continue
@@ -271,7 +263,7 @@ def passage_searches(docs: DataFrame, benchmark: DataFrame) -> list:
     """Column functions text -> passages found, one for each block of benchmark passages.
 
     `benchmark` holds item_id, text and optionally answer. Passages without
-    text are left out. Term frequencies come from all of `docs`.
+    text are left out.
     """
     spark = docs.sparkSession
     answer = F.col("answer") if "answer" in benchmark.columns else F.lit(None)
@@ -281,7 +273,7 @@ def passage_searches(docs: DataFrame, benchmark: DataFrame) -> list:
     blocks = -(-passages.count() // BLOCK_PASSAGES)
     if not blocks:
         return []
-    weights = term_weights(*document_frequencies(docs))
+    weights = term_weights(passages)
     line, vectors = latent_space(passages, weights)
 
     def search(block: int):

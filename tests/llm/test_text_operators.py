@@ -178,6 +178,14 @@ def test_leaks_verbatim_and_paraphrased(spark):
     assert decontaminate.benchmark_leaks(docs, spark.createDataFrame([], "item_id string, text string")).count() == 0
 
 
+def test_leaks_of_a_passage_in_a_third_of_all_documents(spark):
+    items = [(str(i), prose(1000 + i, 30)) for i in range(12)]
+    texts = [prose(i, 60) + (" " + items[5][1] if i % 3 == 0 else "") + " " + prose(500 + i, 60) for i in range(60)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = decontaminate.benchmark_leaks(docs, spark.createDataFrame(items, "item_id string, text string"))
+    assert {(r["doc_id"], r["item_id"]) for r in found.collect()} == {(i, "5") for i in range(0, 60, 3)}
+
+
 def test_quotes_become_threads(spark):
     rows = [
         (1, 0, "a", "How are you?\nAll well here."),
