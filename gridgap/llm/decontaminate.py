@@ -9,6 +9,7 @@ paraphrases, a check of the answer confirm.
 
 from __future__ import annotations
 
+import re
 import zlib
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -47,12 +48,17 @@ LINES_PER_PART = 256
 WORDS_PER_CHUNK = 1 << 16
 SEED = 7
 
-# Lower-case letters; punctuation counts as white space. Bytes of other scripts stay as they are.
-FOLD = bytes(c + 32 if 65 <= c <= 90 else c if c > 127 or chr(c).isalnum() else 32 for c in range(256))
+# White space for all ASCII characters but letters and digits; other bytes stay as they are.
+ASCII_WORDS = bytes(c if c > 127 or chr(c).isalnum() else 32 for c in range(256))
+OTHER_PUNCTUATION = re.compile(r"[^\w\x00-\x7f]+")
 
 
 def words_of(text: str | None) -> list[bytes]:
-    return (text or "").encode().translate(FOLD).split()
+    """Runs of letters and digits in any script, without regard to case."""
+    folded = (text or "").casefold()
+    if not folded.isascii():
+        folded = OTHER_PUNCTUATION.sub(" ", folded)
+    return folded.encode().translate(ASCII_WORDS).split()
 
 
 def buckets_of(words: list[bytes]) -> np.ndarray:

@@ -186,6 +186,18 @@ def test_leaks_of_a_passage_in_a_third_of_all_documents(spark):
     assert {(r["doc_id"], r["item_id"]) for r in found.collect()} == {(i, "5") for i in range(0, 60, 3)}
 
 
+def test_leaks_of_accented_passages_in_capitals(spark):
+    items = [
+        ("fr", "L’été dernier, les élèves étaient très fâchés à côté du théâtre fermé"),
+        ("es", "¿Cuándo llegará el niño pequeño al jardín botánico después del almuerzo?"),
+        ("de", "Die Straße führt über große Brücken zum schönen Schloß für müde Gäste"),
+    ]
+    texts = [f"{prose(i, 40)} «{text.upper()}» {prose(50 + i, 40)}" for i, (_, text) in enumerate(items)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = decontaminate.benchmark_leaks(docs, spark.createDataFrame(items, "item_id string, text string")).collect()
+    assert {(r["doc_id"], r["item_id"], r["share"]) for r in found} == {(0, "fr", 1.0), (1, "es", 1.0), (2, "de", 1.0)}
+
+
 def test_quotes_become_threads(spark):
     rows = [
         (1, 0, "a", "How are you?\nAll well here."),
