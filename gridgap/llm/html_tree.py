@@ -38,6 +38,8 @@ ENDS_BEFORE = {
     "td": frozenset({"td", "th", "tr"}),
     "th": frozenset({"td", "th", "tr"}),
 }
+# Elements that may stand in a head; any other ends it, and so does text.
+IN_HEAD = frozenset("base basefont bgsound head html link meta noframes noscript script style template title".split())
 MARK = re.compile(r"[a-z]+")
 
 
@@ -85,7 +87,13 @@ class PageTree(HTMLParser):
         parent.link_letters += done.link_letters
         self.elements.append(done)
 
+    def _end_head(self) -> None:
+        while any(element.tag == "head" for element in self.open):
+            self._close_top()
+
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
+        if tag == "body" or (self.open[-1].tag == "head" and tag not in IN_HEAD):
+            self._end_head()
         if tag == "a":
             self.links += 1
         if tag == "br":
@@ -121,6 +129,8 @@ class PageTree(HTMLParser):
         self._close_top()
 
     def handle_data(self, data: str) -> None:
+        if self.open[-1].tag == "head" and data.strip():
+            self._end_head()
         top = self.open[-1]
         letters = len(data) - data.count(" ")
         top.letters += letters

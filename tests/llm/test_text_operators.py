@@ -99,6 +99,11 @@ def test_main_text_without_furniture():
     assert html_text.main_text(None) == html_text.main_text("") == "" and html_text.main_text("plain") == "plain"
 
 
+@pytest.mark.parametrize("body", ["<body><p>Story", "<p>Story", "<b>Story</b>", "Story", "<body><article><p>Story</article>"])
+def test_main_text_of_a_page_that_leaves_out_the_end_of_its_head(body):
+    assert html_text.main_text(f"<html><head><meta charset=utf-8><title>T</title>\n<style>p {{}}</style>{body}") == "Story"
+
+
 def test_site_template_is_learned_from_other_pages(spark):
     html = "<body><div>Home Contact</div><div><p>Story {0} about {0}</p></div></body>"
     rows = [(i, "http://a.test/x", html.format(i)) for i in range(8)] + [(9, None, None), (10, "http://b.test/", html.format(0))]
