@@ -23,12 +23,10 @@ from gridgap.llm.html_tree import PROSE, Element, PageTree
 from gridgap.llm.url_rules import host_of
 from gridgap.operators.conform import bounded_broadcast
 
-# A subtree is a template when it stands beside at least this many different articles of its host ...
+# A subtree is a template when it stands beside at least this many different articles of its host.
 MIN_ARTICLES = 5
-# ... and beside at least this share of them.
-MIN_SHARE = 0.01
-# Hosts up to this many are joined by broadcast; more join by shuffle.
-BROADCAST_HOSTS = 20_000
+# Template subtrees, and pages that hold some, are joined by broadcast up to this many; more join by shuffle.
+BROADCAST_ROWS = 100_000
 BLOCK_SEPARATOR = "\n\n"
 
 
@@ -49,82 +47,91 @@ def _may_be_template(element: Element) -> bool:
     return True
 
 
-def subtree_hashes(html: str | None) -> tuple[int, list[int]]:
-    """Hash of a page's longest text block, which tells articles apart, and of its possible template subtrees."""
+def parse_page(html: str | None) -> tuple[int, list[int], list[tuple[str, list[int]]]]:
+    """A page's article, its possible template subtrees, and the blocks of its main text.
+
+    The article is the hash of the longest text block, which tells articles
+    apart. The blocks are those of the page's article, or of the whole page when
+    it marks none; each comes with the possible templates it stands in.
+    """
     tree = PageTree(html or "")
     longest = max((text for _, text in tree.blocks), key=len, default="")
-    hashes = {_signed(e.hash) for e in tree.elements if _may_be_template(e)}
-    return _signed(xxhash.xxh64_intdigest(longest)), sorted(hashes)
+    hashes = {id(e): _signed(e.hash) for e in tree.elements if _may_be_template(e)}
+    has_landmark = any(e.landmark and not e.furniture for e in tree.elements)
+    blocks = []
+    for element, text in tree.blocks:
+        if element.furniture or (has_landmark and not element.landmark):
+            continue
+        around, outer = [], element
+        while outer is not None:
+            if id(outer) in hashes:
+                around.append(hashes[id(outer)])
+            outer = outer.parent
+        blocks.append((text, around))
+    return _signed(xxhash.xxh64_intdigest(longest)), sorted(set(hashes.values())), blocks
 
 
-def main_text(html: str | None, templates: set[int] = frozenset()) -> str:
-    """Text blocks of the page's article, or of the whole page when it marks none."""
-    tree = PageTree(html or "")
-    dropped = {id(e) for e in tree.elements if e.furniture or (_signed(e.hash) in templates and _may_be_template(e))}
+def main_text(html: str | None) -> str:
+    """Main text of a page whose site is not known."""
+    return BLOCK_SEPARATOR.join(text for text, _ in parse_page(html)[2])
 
-    def kept(element: Element | None) -> bool:
-        while element is not None:
-            if id(element) in dropped:
-                return False
-            element = element.parent
-        return True
 
-    has_landmark = any(e.landmark and not e.furniture for e in tree.elements)
-    return BLOCK_SEPARATOR.join(text for e, text in tree.blocks if (e.landmark or not has_landmark) and kept(e))
+HASHES = ArrayType(LongType())
+BLOCKS = ArrayType(StructType().add("text", StringType()).add("around", HASHES))
 
 
-@pandas_udf(StructType().add("article", LongType()).add("subtrees", ArrayType(LongType())))
-def _page_hashes(pages: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+@pandas_udf(StructType().add("article", LongType()).add("subtrees", HASHES).add("blocks", BLOCKS))
+def _parsed(pages: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
     for batch in pages:
-        yield pd.DataFrame([subtree_hashes(html) for html in batch], columns=["article", "subtrees"])
-
-
-@pandas_udf(StringType())
-def _page_text(pages: Iterator[tuple[pd.Series, pd.Series]]) -> Iterator[pd.Series]:
-    for htmls, templates in pages:
-        yield pd.Series(
-            [main_text(html, set() if known is None else set(known)) for html, known in zip(htmls, templates)], dtype="object"
-        )
+        rows = [(article, subtrees, [{"text": t, "around": a} for t, a in blocks]) for article, subtrees, blocks in map(parse_page, batch)]
+        yield pd.DataFrame(rows, columns=["article", "subtrees", "blocks"])
 
 
-def site_templates(pages: DataFrame) -> DataFrame:
-    """Hashes of the template subtrees of every host that has some: (host, templates).
-
-    `pages` holds (host, html). The share bounds a host's list by its elements
-    per page times 1 / MIN_SHARE.
-    """
-    hashed = tables.written(pages.select("host", _page_hashes("html").alias("hashes")).select("host", "hashes.*"), "subtrees")
-    articles = hashed.groupBy("host").agg(F.countDistinct("article").alias("articles"))
-    recurring = (
-        hashed.select("host", "article", F.explode("subtrees").alias("subtree"))
+def site_templates(parsed: DataFrame) -> DataFrame:
+    """Template subtrees of every host, one row each: (_host, _subtree)."""
+    return (
+        parsed.select("_host", "_page.article", F.explode("_page.subtrees").alias("_subtree"))
         .distinct()
-        .groupBy("host", "subtree")
+        .groupBy("_host", "_subtree")
         .count()
         .where(F.col("count") >= MIN_ARTICLES)
-    )
-    return (
-        recurring.join(articles, "host")
-        .where(F.col("count") >= MIN_SHARE * F.col("articles"))
-        .groupBy("host")
-        .agg(F.collect_list("subtree").alias("templates"))
+        .drop("count")
     )
 
 
-def extract_text(pages: DataFrame, html_col: str = "html", url_col: str = "url") -> DataFrame:
+def extract_text(pages: DataFrame, html_col: str = "html", url_col: str = "url", keep: list[str] | None = None) -> DataFrame:
     """Add `text`, the main text of each page, '' where there is none.
 
     Character references are decoded, white space within a block becomes one
     space, and blocks are joined by an empty line. NULL html is an empty page;
     pages with a NULL url form a host of their own. A column `text` is replaced.
+    `keep` names the columns to return beside it, all by default; pages are
+    parsed once and written, so leaving out their html saves a copy of it.
     """
-    hosts = pages.select(host_of(F.col(url_col)).alias("host"), F.col(html_col).alias("html"))
-    templates = tables.written(site_templates(hosts), "templates").withColumnRenamed("host", "_host")
-    joined = pages.join(bounded_broadcast(templates, BROADCAST_HOSTS), host_of(F.col(url_col)) == F.col("_host"), "left")
-    text = _page_text.asNondeterministic()(F.col(html_col), F.col("templates"))
-    return joined.withColumn("_text", text).select(*[c for c in pages.columns if c != "text"], F.col("_text").alias("text"))
+    kept = [c for c in (pages.columns if keep is None else keep) if c != "text"]
+    parsed = tables.written(
+        pages.select(*kept, host_of(F.col(url_col)).alias("_host"), _parsed.asNondeterministic()(F.col(html_col)).alias("_page")).withColumn(
+            "_row", F.monotonically_increasing_id()
+        ),
+        "parsed-pages",
+    )
+    templates = tables.written(site_templates(parsed), "templates")
+    around = F.array_distinct(F.flatten("_page.blocks.around"))
+    found = (
+        parsed.select("_row", "_host", F.explode(around).alias("_subtree"))
+        .join(bounded_broadcast(templates, BROADCAST_ROWS), ["_host", "_subtree"])
+        .groupBy("_row")
+        .agg(F.collect_list("_subtree").alias("_templates"))
+    )
+    joined = parsed.join(bounded_broadcast(tables.written(found, "page-templates"), BROADCAST_ROWS), "_row", "left")
+    known = F.coalesce("_templates", F.array().cast("array<long>"))
+    blocks = F.filter("_page.blocks", lambda block: ~F.arrays_overlap(block["around"], known))
+    text = F.array_join(F.transform(blocks, lambda block: block["text"]), BLOCK_SEPARATOR)
+    return joined.select(*kept, text.alias("text"))
 
 
 def page_texts(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every page's main text and its length in code points."""
     pages = tables.pages(spark, base_dir).select("page_id", "url", "html")
-    return extract_text(pages).select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
+    texts = extract_text(pages, keep=["page_id", "url"])
+    return texts.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))

@@ -111,6 +111,13 @@ def test_site_template_is_learned_from_other_pages(spark):
     assert got[3] == "Story 3 about 3" and got[9] == "" and got[10] == "Home Contact\n\nStory 0 about 0"
 
 
+def test_site_template_on_few_pages_of_a_large_site(spark):
+    html = "<body>{1}<div><p>Story {0} about {0}</p></div></body>"
+    rows = [(i, "http://a.test/x", html.format(i, "<div>Home Contact</div>" if i < 6 else "")) for i in range(1000)]
+    pages = spark.createDataFrame(rows, "page_id long, url string, html string")
+    assert {r["page_id"]: r["text"] for r in html_text.extract_text(pages).collect()} == {i: f"Story {i} about {i}" for i in range(1000)}
+
+
 def test_archive_round_trip(spark):
     rows = [(1, "http://a\n", "x\r\n\r\nWARC/1.1\r\n"), (-5, None, "same é"), (7, "http://b", "same é"), (9, "c", None), (8, "c", "")]
     folder = new_work_dir(spark, "archive")
