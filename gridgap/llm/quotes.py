@@ -1,8 +1,8 @@
 """Turns messages that quote each other into reply-ordered conversations without quotes.
 
 Mail and forum messages repeat what they answer behind `>` marks, nested once
-per reply. Every quoted line is hashed and joined to the message that first
-wrote it; the closest quote level names the message replied to. Following those
+per reply. Every quoted line is hashed and linked to the latest earlier message
+that wrote it; the closest quote level names the message replied to. Following those
 links gives each message its thread. All of it runs as built-in functions.
 """
 
@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gridgap.llm import tables
@@ -42,22 +42,21 @@ def own_text(text: Column) -> Column:
 def reply_links(messages: DataFrame) -> DataFrame:
     """The message each message answers: (conv_id, turn, reply_to, quote_levels).
 
-    Only messages that quote an earlier one have a row. A line that several
-    messages wrote belongs to the first of them. The closest quote level with a
+    Only messages that quote an earlier one have a row. A quoted line that
+    several messages wrote comes from the latest of them before the quote. The closest quote level with a
     known line decides; within it the message with most quoted characters, then
     the latest.
     """
     lines = (
         messages.select("conv_id", "turn", F.explode(F.split("text", "\r?\n")).alias("line"))
         .select("conv_id", "turn", _level(F.col("line")).alias("level"), _normalised(F.col("line")).alias("words"))
-        .where("words != ''")
+        .where("words != '' AND conv_id IS NOT NULL AND turn IS NOT NULL")
         .select("conv_id", "turn", "level", F.xxhash64("words").alias("passage"), F.length("words").alias("size"))
     )
-    originals = lines.where("level = 0").groupBy("conv_id", "passage").agg(F.min("turn").alias("origin"))
+    earlier = Window.partitionBy("conv_id", "passage").orderBy("turn").rangeBetween(Window.unboundedPreceding, -1)
     votes = (
-        lines.where("level > 0")
-        .join(originals, ["conv_id", "passage"])
-        .where("origin < turn")
+        lines.withColumn("origin", F.max(F.when(F.col("level") == 0, F.col("turn"))).over(earlier))
+        .where("level > 0 AND origin IS NOT NULL")
         .groupBy("conv_id", "turn", "level", "origin")
         .agg(F.sum("size").alias("size"))
     )

@@ -226,6 +226,14 @@ def test_quotes_become_threads(spark):
     assert found[2, 0] == (0, None, 0, None) and found[None, 0] == (0, None, 0, "lost") and len(got) == len(rows)
 
 
+def test_a_repeated_line_is_quoted_from_its_latest_message(spark):
+    # Made-up messages.
+    texts = ["Shall we meet?", "Yes", "Is the room free?", "Yes", "> Yes\nGood.", "Yes", "> Yes\nSo be it."]
+    rows = [(1, turn, "a", text) for turn, text in enumerate(texts)]
+    got = quotes.unquoted_conversations(spark.createDataFrame(rows, "conv_id long, turn int, role string, text string")).collect()
+    assert {r["turn"]: r["reply_to"] for r in got if r["reply_to"] is not None} == {4: 3, 6: 5}
+
+
 def test_texts_encode_and_decode_as_the_tokenizer_does(spark):
     rows = [(1, "The quick brown fox, isn't it?"), (2, None), (3, ""), (4, "Ünïcode \u4e2d\u6587 \U0001f600 x\x00y"), (5, "ab" * 3000), (1, "a\u00a0b")]
     found = bpe.encode_documents(spark.createDataFrame(rows, "doc_id long, text string").repartition(1)).collect()
