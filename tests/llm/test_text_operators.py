@@ -243,3 +243,13 @@ def test_texts_encode_and_decode_as_the_tokenizer_does(spark):
         ids = tokenizer.encode(row["text"] or "", add_special_tokens=False).ids
         assert np.frombuffer(row["ids"], "<u4").tolist() == ids
         assert row["decoded"] == tokenizer.decode(ids, skip_special_tokens=False)
+
+
+def test_token_ids_come_with_the_decoded_text(spark):
+    docs = spark.createDataFrame([(1, "The quick brown fox"), (2, "Über Straßen")], "doc_id long, text string")
+    rows = bpe.add_token_ids(spark, docs, "").collect()
+    tokenizer = Tokenizer.from_file(bpe.default_tokenizer())
+    assert len(rows) == 2
+    for row in rows:
+        ids = tokenizer.encode(row["text"], add_special_tokens=False).ids
+        assert row["n_tokens"] == len(ids) and row["decoded"] == tokenizer.decode(ids, skip_special_tokens=False)
