@@ -17,6 +17,14 @@ def feed_envelopes(spark: SparkSession, base_dir: str) -> DataFrame:
     return tables.read_table(spark, base_dir, tables.FEED_ENVELOPES)
 
 
+def station_pages(spark: SparkSession, base_dir: str) -> DataFrame:
+    return tables.read_table(spark, base_dir, tables.STATION_PAGES)
+
+
+def feed_manifests(spark: SparkSession, base_dir: str) -> DataFrame:
+    return tables.read_table(spark, base_dir, tables.FEED_MANIFESTS)
+
+
 def feed_polls(spark: SparkSession, base_dir: str) -> DataFrame:
     return tables.read_table(spark, base_dir, tables.FEED_POLLS)
 

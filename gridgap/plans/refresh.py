@@ -10,7 +10,7 @@ failed build leaves the previously published versions readable.
 from __future__ import annotations
 
 import datetime as dt
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
@@ -47,9 +47,10 @@ CHECK_RESULTS = "audit.check_results"
 @dataclass
 class WarehouseInputs:
     stations: DataFrame  # typed, in-scope station records of one snapshot
-    payloads: DataFrame
+    payloads: DataFrame | None  # population responses as delivered
     registrations: DataFrame
     dim: DataFrame
+    population: DataFrame | None = None  # the loaded population table, read instead of the responses when given
 
 
 def current_inputs(spark: SparkSession, base_dir: str) -> WarehouseInputs:
@@ -64,9 +65,10 @@ def current_inputs(spark: SparkSession, base_dir: str) -> WarehouseInputs:
 
 
 def staging_models(src: WarehouseInputs, loaded_at: str) -> dict[str, DataFrame]:
+    population = population_rows(src.payloads, loaded_at) if src.population is None else src.population
     return {
         "stg_stations": conform_stations(src.stations, src.dim),
-        "stg_population": conform_population(population_rows(src.payloads, loaded_at), src.dim),
+        "stg_population": conform_population(population, src.dim),
         "stg_registrations": conform_registrations(src.registrations, src.dim),
     }
 
@@ -153,7 +155,7 @@ def refresh_warehouse(
     sizes: dict[str, int] = {}
     # Three facts and the checks read the conformed stations; keep them for
     # the duration of the build (spilling to disk, recomputed if lost).
-    src = WarehouseInputs(src.stations.persist(StorageLevel.MEMORY_AND_DISK), src.payloads, src.registrations, src.dim)
+    src = replace(src, stations=src.stations.persist(StorageLevel.MEMORY_AND_DISK))
     try:
         built = build_warehouse(src, root, as_of_year, loaded_at, sizes)
         report = check_models(built, all_checks(), {"state_dim": src.dim})

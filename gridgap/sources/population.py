@@ -9,18 +9,17 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from gridgap.sources.json_text import as_type, elements, is_text_list, whole_value
+
 MATRIX_TYPE = "array<array<string>>"
 INTEGER_TEXT = r"\A-?[0-9]+\z"
 
 
 def matrix(body: Column) -> Column:
-    """The body as an array of arrays of text; NULL unless all of it is one JSON array.
-
-    The body is read as the only entry of an outer array, so text behind it
-    makes the whole unreadable and a second value makes two entries.
-    """
-    outer = F.from_json(F.concat(F.lit("["), body, F.lit("]")), f"array<{MATRIX_TYPE}>")
-    return F.when(F.size(outer) == 1, outer[0])
+    """The body as an array of arrays of text; NULL unless it is one JSON array of string arrays."""
+    value = whole_value(body)
+    strict = F.coalesce(F.forall(elements(value), is_text_list), F.lit(False))
+    return F.when(strict, as_type(value, MATRIX_TYPE))
 
 
 def _data_rows(body: Column) -> Column:
@@ -28,10 +27,27 @@ def _data_rows(body: Column) -> Column:
     return F.slice(rows, F.lit(2), F.greatest(F.size(rows) - 1, F.lit(0)))
 
 
-def _bad_row(row: Column) -> Column:
-    three = F.coalesce(F.size(row) == 3, F.lit(False))
-    integer = F.coalesce(row[1].rlike(INTEGER_TEXT), F.lit(False))
-    return ~(three & integer)
+def _row_fault(row: Column) -> Column:
+    """What is wrong with a data row: not three entries, or a population that is no 64-bit integer."""
+    integer = F.coalesce(row[1].rlike(INTEGER_TEXT) & row[1].try_cast("bigint").isNotNull(), F.lit(False))
+    return F.when(F.size(row) != 3, F.lit("entries")).when(~integer, F.lit("bad_value"))
+
+
+def payload_faults(payloads: DataFrame) -> DataFrame:
+    """Every fault of every response: (payload_id, position, field, fault).
+
+    Position counts the rows after the header, from 1. A body that isn't an
+    array of string arrays is 'unreadable' and has no other fault.
+    """
+    data = payloads.select("payload_id", _data_rows(F.col("body")).alias("rows"))
+    unreadable = data.where("rows IS NULL").select(
+        "payload_id", F.lit(None).cast("int").alias("position"), F.lit(None).cast("string").alias("field"), F.lit("unreadable").alias("fault")
+    )
+    of_rows = data.select("payload_id", F.posexplode("rows").alias("position", "row")).select(
+        "payload_id", (F.col("position") + 1).alias("position"), _row_fault(F.col("row")).alias("fault")
+    )
+    named = F.when(F.col("fault") == "bad_value", F.lit("population"))
+    return unreadable.unionByName(of_rows.where("fault IS NOT NULL").withColumn("field", named))
 
 
 def validate_payloads(payloads: DataFrame) -> DataFrame:
@@ -46,7 +62,7 @@ def validate_payloads(payloads: DataFrame) -> DataFrame:
         "fetched_at",
         "body",
         F.when(data.isNotNull(), F.size(data)).cast("bigint").alias("data_rows"),
-        F.when(data.isNotNull(), F.size(F.filter(data, _bad_row))).cast("bigint").alias("bad_rows"),
+        F.when(data.isNotNull(), F.size(F.filter(data, lambda row: _row_fault(row).isNotNull()))).cast("bigint").alias("bad_rows"),
     ).withColumn(
         "valid", F.coalesce(F.col("data_rows").isNotNull() & (F.col("bad_rows") == 0), F.lit(False))
     )

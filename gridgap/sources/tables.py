@@ -10,6 +10,8 @@ FEED_POLLS = "feed_polls"
 POPULATION_PAYLOADS = "population_payloads"
 EV_REGISTRATIONS = "ev_registrations"
 STATE_DIM = "state_dim"
+STATION_PAGES = "station_pages"
+FEED_MANIFESTS = "feed_manifests"
 
 
 def table_path(base_dir: str, name: str) -> str:
