@@ -138,8 +138,8 @@ def _sharded(found: DataFrame) -> DataFrame:
     keyed = found.join(crowded, "anchor", "left_anti").select("words", *DOC, "at", F.col("anchor").alias("key")).unionByName(
         _merged(single, []).withColumn("key", F.xxhash64("words"))
     )
-    keyed = tables.written(keyed, "sharded-passages")
-    shards = max(MIN_SHARDS, keyed.count() // SHARD_PASSAGES)
+    total = sizes.agg(F.coalesce(F.sum(F.when(F.col("count") > ANCHOR_PASSAGES, F.lit(ANCHOR_WORDS)).otherwise(1) * F.col("count")), F.lit(0)))
+    shards = max(MIN_SHARDS, total.first()[0] // SHARD_PASSAGES)
     return keyed.withColumn("shard", F.pmod(F.xxhash64("key"), F.lit(shards)))
 
 
@@ -159,7 +159,8 @@ def repeated_windows(keyed: DataFrame) -> DataFrame:
     place = "doc long, part long, at int"
     source = keyed.select(*DOC, "text")
     every = tables.written(source.mapInPandas(_document_passages, f"{place}, windows int, anchor long"), "passages")
-    again = every.groupBy("anchor").count().where("count > 1").select("anchor")
+    # Written, so that a skewed join can deal a common anchor's rows to several tasks.
+    again = tables.written(every.groupBy("anchor").count().where("count > 1").select("anchor"), "common-anchors")
     candidates = tables.written(every.join(again, "anchor"), "repeated-anchors")
     listed = candidates.groupBy(*DOC).agg(F.collect_list(F.struct("at", "windows", "anchor")).alias("all"))
     listed = listed.select(*DOC, F.col("all.at").alias("ats"), F.col("all.windows").alias("counts"), F.col("all.anchor").alias("anchors"))
