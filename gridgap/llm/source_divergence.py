@@ -17,6 +17,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -27,6 +28,8 @@ TOP_TERMS = 200
 SCALE_STEPS = (1000, 1000, 1000)  # multiplied, the billion that a probability of one stands for
 # Terms a task counts before it passes them on; bounds its memory.
 COUNTED_TERMS = 400_000
+# New rows a task gathers before it reduces them to skybands.
+WAITING_ROWS = 500_000
 # Terms compared with a skyband at once.
 BLOCK = 512
 # Lower-cases A-Z; other ASCII characters than letters become blanks.
@@ -39,24 +42,25 @@ def terms(text: str | None) -> list[bytes]:
     return (text or "").encode().translate(TERM_BYTES).split()
 
 
-def _count_terms(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+def _count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Occurrences and documents of each term per language and source, in parts."""
     seen, docs = defaultdict(Counter), defaultdict(Counter)
 
-    def results() -> Iterator[pd.DataFrame]:
+    def results() -> Iterator[pa.RecordBatch]:
         for (lang, source), counts in seen.items():
-            n_docs = docs[lang, source]
-            yield pd.DataFrame(
-                {"lang": lang, "source": source, "term": list(counts), "n": list(counts.values()), "n_docs": [n_docs[t] for t in counts]}
-            )
+            n = len(counts)
+            columns = [pa.repeat(lang, n), pa.repeat(source, n), pa.array(counts.keys(), pa.binary())]
+            # Both counters met their terms in the same order.
+            columns += [pa.array(c.values(), pa.int64()) for c in (counts, docs[lang, source])]
+            yield pa.RecordBatch.from_arrays(columns, ["lang", "source", "term", "n", "n_docs"])
         seen.clear()
         docs.clear()
 
     for batch in batches:
-        for lang, source, text in zip(batch["lang"], batch["source"], batch["text"]):
+        for lang, source, text in zip(*(batch[name].to_pylist() for name in ("lang", "source", "text"))):
             found = terms(text)
             seen[lang, source].update(found)
-            docs[lang, source].update(set(found))
+            docs[lang, source].update(dict.fromkeys(found).keys())
         if sum(map(len, seen.values())) > COUNTED_TERMS:
             yield from results()
     yield from results()
@@ -90,24 +94,31 @@ def skyband(count: np.ndarray, total: np.ndarray, order: np.ndarray, k: int) ->
     return kept
 
 
+def _group_skyband(rows: pd.DataFrame, k: int) -> pd.DataFrame:
+    order = np.empty(len(rows), np.int64)
+    order[np.argsort(rows["term"].to_numpy(), kind="stable")] = np.arange(len(rows))
+    return rows.iloc[skyband(rows["n"].to_numpy(), rows["total"].to_numpy(), order, k)]
+
+
 def _keep_skybands(k: int):
     """Reduce a partition's rows of (lang, source, term, n, total, value) to each group's skyband."""
 
     def reduce(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        bands: dict[tuple, pd.DataFrame] = {}
+        waiting, n_waiting = [], 0
         for batch in batches:
-            for key, rows in batch.groupby(GROUP, sort=False):
-                rows = pd.concat([bands[key], rows]) if key in bands else rows
-                order = np.empty(len(rows), np.int64)
-                order[np.argsort(rows["term"].to_numpy(), kind="stable")] = np.arange(len(rows))
-                bands[key] = rows.iloc[skyband(rows["n"].to_numpy(), rows["total"].to_numpy(), order, k)]
-        yield from bands.values()
+            waiting.append(batch)
+            n_waiting += len(batch)
+            if n_waiting > WAITING_ROWS:
+                waiting = [_group_skyband(rows, k) for _, rows in pd.concat(waiting).groupby(GROUP, sort=False)]
+                n_waiting = 0
+        if waiting:
+            yield from (_group_skyband(rows, k) for _, rows in pd.concat(waiting).groupby(GROUP, sort=False))
 
     return reduce
 
 
-def _overused(totals: dict, languages: dict):
-    """Add the excess of terms that are likelier in the source than in the language; others go."""
+def _strongest(totals: dict, languages: dict, k: int):
+    """Skybands of the terms that are likelier in the source than in the language, with their excess."""
 
     def valued(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -117,7 +128,7 @@ def _overused(totals: dict, languages: dict):
                 q = probabilities(rows["total"].to_numpy(), total, n_terms)
                 yield rows.assign(value=excess(p, q))[p > q]
 
-    return valued
+    return lambda batches: _keep_skybands(k)(valued(batches))
 
 
 def _pair_sums(totals: dict, languages: dict):
@@ -162,7 +173,7 @@ def divergence(docs: DataFrame, top: int = TOP_TERMS, min_docs: int = MIN_DOCS)
     sources is short beside it and is sent to every task.
     """
     texts = docs.select(*[F.coalesce(c, F.lit("")).alias(c) for c in (*GROUP, "text")])
-    counted = texts.mapInPandas(_count_terms, "lang string, source string, term binary, n long, n_docs long")
+    counted = texts.mapInArrow(_count_terms, "lang string, source string, term binary, n long, n_docs long")
     by_source = counted.groupBy(*GROUP, "term").agg(F.sum("n").alias("n"), F.sum("n_docs").alias("n_docs"))
     by_term = by_source.groupBy("lang", "term").agg(
         F.collect_list(F.struct("source", "n")).alias("in"), F.sum("n").alias("total"), F.sum("n_docs").alias("n_docs")
@@ -187,8 +198,7 @@ def divergence(docs: DataFrame, top: int = TOP_TERMS, min_docs: int = MIN_DOCS)
     distances = pairs.join(sums, [*GROUP, "item"], "left").select(*GROUP, "item", F.coalesce("value", F.lit(0)).alias("value"))
 
     valued = "lang string, source string, term binary, n long, total long, value long"
-    overused = by_source.select(*GROUP, "term", "n", "total").mapInPandas(_overused(totals, languages), valued)
-    local = overused.mapInPandas(_keep_skybands(top), valued)
+    local = by_source.select(*GROUP, "term", "n", "total").mapInPandas(_strongest(totals, languages, top), valued)
     merged = local.repartition(*GROUP).mapInPandas(_keep_skybands(top), valued)
     strongest = _ranked(merged.withColumn("item", F.col("term").cast("string")), "term").where(F.col("rank") <= top)
     return _ranked(distances, "pair").unionByName(strongest)
