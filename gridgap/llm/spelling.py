@@ -5,8 +5,11 @@ Near words are found in a trie of letter counts: each level holds how many
 letters of one group a word has. An edit adds one letter to a group, takes one
 from a group, or does both, so a search may leave a word's own path by one
 surplus and one deficit. Words reached that way are compared letter by letter.
-Spark holds the trie's upper levels: words meet at the nodes their searches
-reach, and nodes with many words are opened further before any task loads one.
+
+Since one edit leaves a word's first letters or its last letters as they are, a
+trie is kept for each beginning and each ending. Of a trie with many words,
+Spark opens the upper levels: words then meet at the nodes their searches reach,
+until every node fits a task.
 """
 
 from __future__ import annotations
@@ -25,6 +28,9 @@ from gridgap.llm import tables
 MIN_LETTERS = 5
 WORD = re.compile(f"[a-zÀ-ÿ]{{{MIN_LETTERS},}}")
 MIN_COUNT = 3
+# An edit among the first HEAD_LETTERS letters of a word leaves its last TAIL_LETTERS as they are.
+HEAD_LETTERS = 2
+TAIL_LETTERS = MIN_LETTERS - HEAD_LETTERS
 # A form is at least this many times as common as its variant.
 FORM_FACTOR = 2
 # Letters counted together at one level of the trie; all others fall into the last OTHER_GROUPS groups by their code.
@@ -34,10 +40,12 @@ LEVELS = len(LETTER_GROUPS) + OTHER_GROUPS
 GROUP_OF = {letter: group for group, letters in enumerate(LETTER_GROUPS) for letter in letters}
 # Spark opens this many levels at once, and goes on below nodes with more rows than NODE_ROWS.
 OPENED_LEVELS = 3
-NODE_ROWS = 20_000
+NODE_ROWS = 50_000
 # A subtree of so few words is kept as a list.
 LEAF_WORDS = 4
 COUNTED_WORDS = 500_000
+# Names of the tries of beginnings and endings start with these.
+HEAD, TAIL = "^", "$"
 VISITS = "node string, word string, n long, surplus int, deficit int"
 
 
@@ -72,7 +80,7 @@ def one_edit(a: str, b: str) -> bool:
     """Whether one inserted, deleted or replaced letter turns `a` into `b`."""
     if len(a) < len(b):
         a, b = b, a
-    if a == b or len(a) > len(b) + 1:
+    if a == b or len(a) > len(b) + 1 or (a[:2] != b[:2] and a[-2:] != b[-2:]):
         return False
     at = next((i for i, (x, y) in enumerate(zip(a, b)) if x != y), len(b))
     return a[at + 1 :] == b[at + (len(a) == len(b)) :]
@@ -116,9 +124,9 @@ def _open_nodes(level: int):
                 reached = [(node, surplus, deficit)]
                 for count in letter_counts(word)[level : level + OPENED_LEVELS]:
                     reached = (
-                        [(f"{path}{count},", more, less) for path, more, less in reached]
-                        + [(f"{path}{count + 1},", 0, less) for path, more, less in reached if more]
-                        + [(f"{path}{count - 1},", more, 0) for path, more, less in reached if less and count]
+                        [(f"{path},{count}", more, less) for path, more, less in reached]
+                        + [(f"{path},{count + 1}", 0, less) for path, more, less in reached if more]
+                        + [(f"{path},{count - 1}", more, 0) for path, more, less in reached if less and count]
                     )
                 rows += [(path, word, n, more, less) for path, more, less in reached]
             yield pd.DataFrame(rows, columns=batch.columns)
@@ -132,10 +140,13 @@ def _search_node(level: int):
     def searched(visits: pd.DataFrame) -> pd.DataFrame:
         rows = [(letter_counts(v.word), v.word, v.n, v.surplus, v.deficit) for v in visits.itertuples(index=False)]
         trie = build_trie([row[:3] for row in rows if row[3] and row[4]], level)
+        at_tail = len(visits) > 0 and visits["node"].iloc[0].startswith(TAIL)
         pairs = [
             (word, near, near_n)
             for counts, word, _, surplus, deficit in rows
             for _, near, near_n in search_trie(trie, level, word, counts, surplus, deficit)
+            # Words that begin alike have met in their beginning's trie.
+            if not (at_tail and word[:HEAD_LETTERS] == near[:HEAD_LETTERS])
         ]
         return pd.DataFrame(pairs, columns=["word", "near", "near_n"])
 
@@ -144,11 +155,12 @@ def _search_node(level: int):
 
 def near_words(words: DataFrame) -> DataFrame:
     """All pairs of near words, each both ways round: (word, near, near_n). `words` holds distinct (word, n)."""
-    visits = words.select(F.lit("").alias("node"), "word", "n", F.lit(1).alias("surplus"), F.lit(1).alias("deficit"))
+    ends = F.array(
+        F.concat(F.lit(HEAD), F.substring("word", 1, HEAD_LETTERS)), F.concat(F.lit(TAIL), F.substring("word", -TAIL_LETTERS, TAIL_LETTERS))
+    )
+    visits = words.select(F.explode(ends).alias("node"), "word", "n", F.lit(1).alias("surplus"), F.lit(1).alias("deficit"))
     level, pairs = 0, None
     while True:
-        visits = tables.written(visits.mapInPandas(_open_nodes(level), VISITS), "trie-visits")
-        level = min(level + OPENED_LEVELS, LEVELS)
         sizes = visits.groupBy("node").agg(F.count("*").alias("rows"), F.max(F.col("surplus") + F.col("deficit")).alias("budget"))
         sizes = tables.written(sizes.where("budget = 2"), "trie-nodes")  # other nodes have no words of their own
         crowded = sizes.where((F.col("rows") > NODE_ROWS) & F.lit(level < LEVELS)).select("node")
@@ -157,7 +169,9 @@ def near_words(words: DataFrame) -> DataFrame:
         pairs = found if pairs is None else pairs.union(found)
         if crowded.isEmpty():
             return pairs
-        visits = visits.join(crowded, "node", "left_semi").select("node", "word", "n", "surplus", "deficit")
+        crowded_visits = visits.join(crowded, "node", "left_semi").select("node", "word", "n", "surplus", "deficit")
+        visits = tables.written(crowded_visits.mapInPandas(_open_nodes(level), VISITS), "trie-visits")
+        level = min(level + OPENED_LEVELS, LEVELS)
 
 
 def _followed(forms: DataFrame) -> DataFrame:
