@@ -142,10 +142,14 @@ def held_out(doc_id: Column | str) -> Column:
     return F.pmod(F.crc32(F.col(doc_id).cast("string").cast("binary")), F.lit(4)) == 2
 
 
-def train_on_labels(docs: DataFrame, labels: DataFrame) -> tuple[np.ndarray, float]:
-    """Fit the model to labelled documents outside the held-out quarter."""
+def train_on_labels(docs: DataFrame, labels: DataFrame, max_documents: int = TRAINING_DOCUMENTS) -> tuple[np.ndarray, float]:
+    """Fit the model to at most about `max_documents` labelled documents outside the held-out quarter.
+
+    They are drawn from the labels by a hash of doc_id before any text is read,
+    so their ids are few enough to send to every task and no other text moves.
+    """
     known = labels.where(F.col("quality").isNotNull() & ~held_out("doc_id")).groupBy("doc_id").agg(F.max("quality").alias("label"))
-    return train(docs.select("doc_id", "text").join(known, "doc_id"))
+    return train(docs.select("doc_id", "text").join(F.broadcast(tables.drawn(known, max_documents)), "doc_id"), max_documents)
 
 
 def quality_scores(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from gridgap.session import new_work_dir
 from gridgap.sources.tables import read_table
@@ -36,3 +37,9 @@ def written(df: DataFrame, purpose: str) -> DataFrame:
     path = new_work_dir(df.sparkSession, purpose)
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def drawn(rows: DataFrame, max_rows: int, id_col: str = "doc_id") -> DataFrame:
+    """About `max_rows` rows at most, drawn by a hash of their id, so that a run repeats exactly."""
+    fraction = min(1.0, max_rows / max(rows.count(), 1))
+    return rows.where(F.pmod(F.xxhash64(id_col), F.lit(1_000_000)) < F.lit(int(fraction * 1_000_000)))
