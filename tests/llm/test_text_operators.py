@@ -6,6 +6,7 @@ import random
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from gridgap.llm import bpe, components, decontaminate, html_text, lexicon, quality_model, quality_rules, quotes
@@ -64,7 +65,7 @@ def test_components_of_a_long_chain_and_of_nothing(spark):
 def test_rule_counts(spark):
     text = "a b c d e\nx y\nx y\na b c d e #$"
     rows = spark.createDataFrame([(1, text), (2, None), (3, "tiny")], "doc_id long, text string")
-    got = {r["doc_id"]: r for r in quality_rules.judge(rows, [0.0] * quality_rules.BUCKETS).collect()}
+    got = {r["doc_id"]: r for r in quality_rules.judge(rows, [0.0] * (2 * quality_rules.BUCKETS)).collect()}
     first = got[1]
     assert (first["n_words"], first["word_chars"], first["n_symbols"], first["n_dup_lines"], first["n_repeat_words"]) == (15, 16, 2, 1, 10)
     assert first["base_failed"] and got[2]["n_words"] == 0 and got[2]["base_failed"] and not got[3]["kept"]
@@ -253,3 +254,20 @@ def test_token_ids_come_with_the_decoded_text(spark):
     for row in rows:
         ids = tokenizer.encode(row["text"], add_special_tokens=False).ids
         assert row["n_tokens"] == len(ids) and row["decoded"] == tokenizer.decode(ids, skip_special_tokens=False)
+
+
+def test_filtering_on_the_verdict_keeps_the_same_rows(spark, sf0001):
+    verdicts = quality_rules.rule_verdicts(spark, sf0001)
+    kept = {r["doc_id"] for r in verdicts.collect() if r["kept"]}
+    assert {r["doc_id"] for r in verdicts.where("kept").select("doc_id").collect()} == kept
+
+
+@pytest.mark.parametrize("size, least", [("sf0.01", 0.85), ("sf0.1", 0.99)])
+def test_good_texts_left_out_of_the_trusted_set_are_kept_about_as_often(spark, sf001, size, least):
+    base = sf001.replace("sf0.01", size)
+    docs = spark.read.parquet(f"{base}/documents.parquet").select("doc_id", "text")
+    good = spark.read.parquet(f"{base}/labels.parquet").where("quality = 1").selectExpr("doc_id", "doc_id % 2 = 0 AS trusted")
+    verdicts = quality_rules.judge(docs, quality_rules.log_ratios(docs, good.where("trusted")))
+    judged = verdicts.where("NOT base_failed").join(good, "doc_id").groupBy("trusted")
+    rates = dict(judged.agg(F.avg(F.col("kept").cast("int"))).collect())
+    assert abs(rates[True] - rates[False]) < 0.05 and min(rates.values()) > least, rates
