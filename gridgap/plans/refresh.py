@@ -37,9 +37,18 @@ from gridgap.quality.declarations import (
     staging_checks,
 )
 from gridgap.session import new_work_dir
-from gridgap.sinks.publish import Published, publish, publish_view, read_current, record_versions, write_version
+from gridgap.sinks.publish import (
+    Published,
+    drop_superseded,
+    latest_entry,
+    publish,
+    publish_view,
+    read_current,
+    record_versions,
+    write_version,
+)
 from gridgap.sources.polls import parse_polls
-from gridgap.sources.stations import snapshot_status, typed_stations
+from gridgap.sources.stations import accepted_tokens, snapshot_status, typed_stations
 
 CHECK_RESULTS = "audit.check_results"
 
@@ -295,3 +304,45 @@ def daily_station_run(
 ) -> DataFrame:
     """Daily entry point for one poll, the newest by default: what the run did (loaded, skipped or failed)."""
     return run_daily(spark, base_dir, poll_id, warehouse_dir)
+
+
+def replay_polls(
+    spark: SparkSession,
+    base_dir: str,
+    root: str,
+    as_of_year: int = params.AS_OF_YEAR,
+    loaded_at: str = params.POPULATION_LOADED_AT,
+) -> list[tuple]:
+    """Run the daily job for every poll in turn on one warehouse: (poll_id, token, action, published token, its rows).
+
+    Each run starts from the table and token that the run before left. A load
+    publishes its snapshot, also an older one, rebuilds and checks the warehouse
+    and then removes the versions it replaced; other runs write no table. A
+    failed load stores no token, so the next poll tries again. Polls and
+    deliveries are few, one or two a day.
+    """
+    records, envelopes = inputs.station_records(spark, base_dir), inputs.feed_envelopes(spark, base_dir)
+    loadable = {row["feed_token"] for row in accepted_tokens(records, envelopes).collect()}
+    polls = parse_polls(inputs.feed_polls(spark, base_dir)).orderBy("polled_at", "poll_id").collect()
+    published = latest_entry(spark, root, RAW_STATIONS)
+    report = []
+    for poll in polls:
+        token, stored = poll["token"], published["token"] if published else None
+        action = "failed"
+        if token is not None and token == stored:
+            action = "skipped"
+        elif token in loadable:
+            action = "loaded"
+            publish_snapshot(records, root, token)
+            source = replace(current_inputs(spark, base_dir), stations=read_current(spark, root, RAW_STATIONS))
+            refresh_warehouse(source, root, as_of_year, loaded_at, fail_on_check_failure=False)
+            drop_superseded(spark, root)
+            published = latest_entry(spark, root, RAW_STATIONS)
+        report.append((poll["poll_id"], token, action, *((published["token"], published["row_count"]) if published else (None, 0))))
+    return report
+
+
+def daily_run_history(spark: SparkSession, base_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+    """What the daily job did at every poll, and which snapshot then stood published."""
+    report = replay_polls(spark, base_dir, warehouse_dir or new_work_dir(spark, "warehouse"))
+    return spark.createDataFrame(report, "poll_id long, token string, action string, published_token string, published_rows long")

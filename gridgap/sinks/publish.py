@@ -82,6 +82,10 @@ def _append_entries(spark: SparkSession, root: str, entries: list[tuple]) -> Non
     spark.createDataFrame(rows, LOAD_LOG_SCHEMA).coalesce(1).write.mode("append").parquet(f"{root}/{LOAD_LOG}")
 
 
+# Folders this process has written, so that it can remove its own and no others.
+_written_here: set[str] = set()
+
+
 class Published(NamedTuple):
     table: str
     path: str
@@ -93,6 +97,7 @@ def write_version(df: DataFrame, root: str, table: str, token: str | None = None
     """Write df as a complete new version of a table; readers do not see it yet."""
     path = f"{root}/{table}/v-{uuid.uuid4().hex}"
     df.write.mode("errorifexists").parquet(path)
+    _written_here.add(path)
     rows = df.sparkSession.read.parquet(path).count()
     return Published(table, path, rows, token)
 
@@ -102,6 +107,22 @@ def record_versions(spark: SparkSession, root: str, versions: list[Published]) -
     _append_entries(spark, root, [(v.table, v.token, v.path, v.rows, PUBLISHED, None) for v in versions])
 
 
+def drop_superseded(spark: SparkSession, root: str) -> int:
+    """Remove the table versions of a warehouse that this process wrote and that are no longer current.
+
+    Current versions and those of other runs stay. Frames read from a removed
+    version can't be evaluated any more. Returns how many were removed.
+    """
+    newest = load_log(spark, root).where(F.col("status") == PUBLISHED).groupBy("table_name").agg(F.max_by("path", "seq").alias("path"))
+    current = {row["path"] for row in newest.collect()}
+    old = [path for path in _written_here if path.startswith(f"{root}/") and path not in current]
+    for path in old:
+        folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+        folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(folder, True)
+        _written_here.discard(path)
+    return len(old)
+
+
 def publish(df: DataFrame, root: str, table: str, token: str | None = None) -> Published:
     """Write df to a new folder, then record it as the table's current version."""
     version = write_version(df, root, table, token)
