@@ -80,7 +80,9 @@ def one_edit(a: str, b: str) -> bool:
     """Whether one inserted, deleted or replaced letter turns `a` into `b`."""
     if len(a) < len(b):
         a, b = b, a
-    if a == b or len(a) > len(b) + 1 or (a[:2] != b[:2] and a[-2:] != b[-2:]):
+    half = len(b) // 2
+    # One edit leaves the first or the last half of the shorter word as it is; few other pairs get past this.
+    if (a[:half] != b[:half] and a[len(a) - half :] != b[len(b) - half :]) or a == b or len(a) > len(b) + 1:
         return False
     at = next((i for i, (x, y) in enumerate(zip(a, b)) if x != y), len(b))
     return a[at + 1 :] == b[at + (len(a) == len(b)) :]
