@@ -42,6 +42,8 @@ from gridgap.quality.checks import (
 )
 from gridgap.session import new_work_dir
 from gridgap.sinks.publish import publish, publish_view, read_current
+from gridgap.sources.json_text import elements, member, typed_entries, whole_value
+from gridgap.sources.page_text import page_faults
 from gridgap.sources.population import matrix, validate_payloads
 from gridgap.sources.stations import newest_snapshot, typed_stations
 
@@ -301,13 +303,19 @@ def array_to_delimited(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def cast_json_fields(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Record text typed: instants with offsets, dates, and the population matrix's integers."""
-    recs = newest_snapshot(inputs.station_records(spark, base_dir))
-    return recs.select(
-        "id",
-        iso_instant("updated_at").alias("updated_at"),
-        as_date("open_date").alias("open_date"),
-        as_date("date_last_confirmed").alias("date_last_confirmed"),
+    """Typed fields of sound documents: station records read by key, population rows by position.
+
+    Returns (source, document_id, name, number): a station's id or a state's population.
+    """
+    pages = inputs.station_pages(spark, base_dir)
+    sound = pages.join(page_faults(pages).select("page_id").distinct(), "page_id", "left_anti")
+    records = sound.select("page_id", F.explode(elements(member(whole_value("body"), "fuel_stations"))).alias("value"))
+    by_key = typed_entries(F.col("value"), {"name": ("$.station_name", "string"), "number": ("$.id", "bigint")})
+    payloads = validate_payloads(inputs.population_payloads(spark, base_dir)).where("valid")
+    rows = payloads.select("payload_id", F.posexplode(elements(whole_value("body"))).alias("position", "value")).where("position > 0")
+    by_position = typed_entries(F.col("value"), {"name": ("$[0]", "string"), "number": ("$[1]", "bigint")})
+    return records.select(F.lit("stations").alias("source"), F.col("page_id").alias("document_id"), *by_key).unionByName(
+        rows.select(F.lit("population").alias("source"), F.col("payload_id").alias("document_id"), *by_position)
     )
 
 

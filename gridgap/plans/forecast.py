@@ -14,10 +14,12 @@ from pyspark.sql import functions as F
 
 from gridgap import params
 from gridgap.operators.conform import STATE_KEYS
-from gridgap.plans.curated import fct_stations_by_state_year
+from gridgap.plans.curated import fct_ev_adoption_by_state_year, fct_stations_by_state_year
 
 K = list(STATE_KEYS)
 
+# A state with fewer years of registrations gets no forecast.
+MIN_ADOPTION_YEARS = 4
 # Years of history the trend line is fitted to.
 TREND_YEARS = 5
 
@@ -50,3 +52,40 @@ def station_growth_forecast(
 ) -> DataFrame:
     """Each state's station count forecast twelve months past the as-of year."""
     return forecast_from_series(fct_stations_by_state_year(spark, base_dir, as_of_year), as_of_year, trend_years)
+
+
+def adoption_forecast(adoption: DataFrame, min_years: int = MIN_ADOPTION_YEARS) -> DataFrame:
+    """Each state's registered vehicles a year ahead, and the same forecast of its last known year.
+
+    A state's latest total grows as all states together grew the year before;
+    single states' yearly growth varies too much to carry on. Forecasts of a
+    year read earlier years only, so the held-out one can be compared with what
+    came. Where no growth is known the total stays as it was. Everything here is
+    bounded by states and years.
+    """
+    totals = adoption.where("total_ev_count IS NOT NULL").groupBy(*K, "registration_year").agg(F.max("total_ev_count").alias("total"))
+    before = totals.select("state_fips", (F.col("registration_year") + 1).alias("registration_year"), F.col("total").alias("before"))
+    growth = (
+        totals.join(before, ["state_fips", "registration_year"])
+        .groupBy((F.col("registration_year") + 1).alias("target"))
+        .agg((F.sum("total") / F.nullif(F.sum("before"), F.lit(0))).alias("growth"))
+    )
+    years = F.reverse(F.sort_array(F.collect_list(F.struct(F.col("registration_year").alias("year"), "total"))))
+    known = totals.groupBy(*K).agg(years.alias("years")).where(F.size("years") >= min_years)
+    last, previous = F.col("years")[0], F.col("years")[1]
+    known = known.select(*K, last["year"].alias("last_year"), last["total"].alias("last_total"), previous.alias("previous"))
+
+    def grown(frame: DataFrame, target, year, total, name: str) -> DataFrame:
+        rate = growth.select(F.col("target").alias("_target"), F.col("growth").alias("_growth"))
+        joined = frame.join(F.broadcast(rate), target == F.col("_target"), "left")  # a row per year
+        return joined.withColumn(name, total * F.pow(F.coalesce("_growth", F.lit(1.0)), target - year)).drop("_target", "_growth")
+
+    year, total = F.col("last_year"), F.col("last_total")
+    known = grown(known, year + 1, year, total, "forecast_total")
+    known = grown(known, year, F.col("previous.year"), F.col("previous.total"), "holdout_total")
+    return known.select(*K, "last_year", "last_total", "forecast_total", "holdout_total")
+
+
+def ev_adoption_forecast(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Registered electric vehicles per state a year ahead, with a held-out year to judge the forecast by."""
+    return adoption_forecast(fct_ev_adoption_by_state_year(spark, base_dir))

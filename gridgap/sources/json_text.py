@@ -41,3 +41,11 @@ def has_type(value: Column, *names: str) -> Column:
 def is_text_list(value: Column) -> Column:
     """Whether a value is an array of strings only; an empty one is."""
     return F.coalesce(F.forall(elements(value), lambda entry: has_type(entry, TEXT)), F.lit(False))
+
+
+def typed_entries(value: Column, types: dict[str, tuple[str, str]]) -> list[Column]:
+    """Columns read from a JSON value by key ('$.id') or position ('$[1]'), given as name: (path, type).
+
+    Null and absent entries give NULL; one that can't be cast fails the query.
+    """
+    return [F.variant_get(value, path, type_name).alias(name) for name, (path, type_name) in types.items()]
