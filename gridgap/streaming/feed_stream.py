@@ -8,9 +8,10 @@ streaming query reads both, in arrival order, and for every micro-batch:
    named by the batch id, so a batch replayed after a restart overwrites its
    own output instead of adding to it;
 2. re-evaluates every snapshot from the staged counts (one small row per
-   envelope) and publishes the greatest snapshot whose known envelopes all
-   carry their declared totals, when it differs from the published one or
-   has grown since. Publication is a load-log row naming the snapshot and
+   envelope) and publishes the greatest snapshot that is whole: as many
+   envelopes as its manifests announce, all with their declared totals.
+   Without manifests a snapshot counts as whole when the envelopes known so
+   far are, and is published again as it grows. Publication is a load-log row naming the snapshot and
    the last batch it includes; the staged batches are immutable, so nothing
    is copied and readers never see a half-staged batch.
 
@@ -66,16 +67,24 @@ def read_feed_stream(
     return records.unionByName(envelopes, allowMissingColumns=True)
 
 
-def snapshot_readiness(envelopes: DataFrame, counts: DataFrame) -> DataFrame:
-    """Per snapshot: known envelopes whose received count differs from the declared total."""
+def snapshot_readiness(envelopes: DataFrame, counts: DataFrame, manifests: DataFrame | None = None) -> DataFrame:
+    """Per snapshot: envelopes whose received count differs from the declared total, and whether it can be published.
+
+    With manifests, a snapshot also needs as many envelopes as they announce for it.
+    """
     received = counts.groupBy("envelope_id").agg(F.sum("records").alias("received"))
-    return (
+    status = (
         envelopes.join(received, "envelope_id", "left")
         .withColumn("received", F.coalesce("received", F.lit(0)))
         .groupBy("feed_token")
-        .agg(F.count_if(F.col("total_results") != F.col("received")).alias("bad_envelopes"))
+        .agg(F.count("*").alias("envelopes"), F.count_if(F.col("total_results") != F.col("received")).alias("bad_envelopes"))
         .withColumn("accepted", F.col("bad_envelopes") == 0)
     )
+    if manifests is None:
+        return status
+    announced = manifests.groupBy("feed_token").agg(F.sum("page_count").alias("announced"))
+    whole = F.coalesce(F.col("envelopes") == F.col("announced"), F.lit(False))
+    return status.join(announced, "feed_token", "left").withColumn("accepted", F.col("accepted") & whole).drop("announced")
 
 
 def arrival_monitor(envelopes: DataFrame, counts: DataFrame | None) -> DataFrame:
@@ -110,8 +119,9 @@ def arrival_monitor(envelopes: DataFrame, counts: DataFrame | None) -> DataFrame
 class FeedStream:
     """Stages delivered pages, publishes whole accepted snapshots and monitors arrivals."""
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, manifests: DataFrame | None = None):
         self.spark = spark
+        self.manifests = manifests  # (feed_token, page_count), known before the pages arrive
         self.root = root.rstrip("/")
 
     @property
@@ -157,7 +167,7 @@ class FeedStream:
         counts = _staged(self.spark, self.staged_counts, COUNT_SCHEMA)
         if envelopes is None or counts is None:
             return
-        ready = snapshot_readiness(envelopes.dropDuplicates(["envelope_id"]), counts)
+        ready = snapshot_readiness(envelopes.dropDuplicates(["envelope_id"]), counts, self.manifests)
         best = ready.where("accepted").agg(F.max("feed_token")).collect()[0][0]
         if best is None:
             return
@@ -168,6 +178,8 @@ class FeedStream:
         last = latest_entry(self.spark, self.root, RAW_STATIONS)
         if last is not None and last["token"] == best and last["row_count"] == size:
             return
+        if last is not None and self.manifests is not None and last["token"] > best:
+            return
         publish_staged(self.spark, self.root, RAW_STATIONS, self.staged_records, best, batch_id, size)
 
     def start(
@@ -199,10 +211,15 @@ class FeedStream:
 
 
 def run_feed_stream(
-    spark: SparkSession, records_dir: str, envelopes_dir: str, root: str, files_per_trigger: int = PAGES_PER_TRIGGER
+    spark: SparkSession,
+    records_dir: str,
+    envelopes_dir: str,
+    root: str,
+    files_per_trigger: int = PAGES_PER_TRIGGER,
+    manifests: DataFrame | None = None,
 ) -> FeedStream:
     """Process everything landed so far and stop; rerunning resumes from the checkpoint."""
-    stream = FeedStream(spark, root)
+    stream = FeedStream(spark, root, manifests)
     query = stream.start(records_dir, envelopes_dir, f"{root}/_checkpoints/feed", True, files_per_trigger)
     query.awaitTermination()
     if query.exception() is not None:
