@@ -7,8 +7,9 @@ import datetime as dt
 import json
 
 import pytest
+from pyspark.sql import functions as F
 
-from gridgap.plans import analytics, curated, staging
+from gridgap.plans import analytics, blocks, curated, staging
 from gridgap.sources.stations import RAW_RECORD_DDL
 
 TOKEN = "2022-12-01T00:00:00Z"
@@ -173,3 +174,142 @@ def test_all_declared_checks_pass_on_clean_input(spark, golden, tmp_path):
     assert report.count() == 145
     assert report.where("status <> 'pass'").count() == 0
     assert dict(counts.collect())["fct_stations_by_state_year"] == 4 * 28
+
+
+# What each building block returns for some of its columns, worked out from the rows above.
+BLOCK_ROWS = {
+    "project_rename": (
+        "station_id state city",
+        [(1, "CA", "San Jose"), (2, "ca", " san jose "), (3, "CA", "Springfield"), (4, "CA", "  "), (5, "CA", None),
+         (6, "AL", "SPRINGFIELD"), (7, "PR", "San Juan"), (8, "GU", "Hagatna")],
+    ),
+    "normalize_station_records": (
+        "id updated_at latitude ev_connector_types ev_pricing open_date",
+        [(i, "2022-11-30 10:00:00", 10.0, "J1772", None, opened or None) for i, *_, opened in STATIONS],
+    ),
+    "derive_columns": (
+        "state_name registration_year total_ev_count bev_share",
+        [("Alabama", 2021, 0, None), ("Alabama", 2022, 40, 0.75), ("California", 2020, 400, 0.75),
+         ("California", 2022, 800, 0.75), ("Wyoming", 2022, 10, 0.5)],
+    ),
+    "case_when": (
+        "state_name registration_year bev_share",
+        [("Alabama", 2021, None), ("Alabama", 2022, 0.75), ("California", 2020, 0.75), ("California", 2022, 0.75), ("Wyoming", 2022, 0.5)],
+    ),
+    "filter_dated_operational": ("station_id", [(1,), (2,), (4,), (6,), (7,)]),
+    "filter_non_blank": ("station_id", [(1,), (2,), (3,), (6,), (7,)]),
+    "sink_view": (
+        "station_id state_fips state_name status_code",
+        [(1, "06", "California", "E"), (2, "06", "California", "E"), (3, "06", "California", "P"), (4, "06", "California", "T"),
+         (5, "06", "California", "E"), (6, "01", "Alabama", "E"), (7, "72", "Puerto Rico", "T")],
+    ),
+    "sink_table": ("state_abbr total_stations total_ports", [("CA", 5, 15), ("AL", 1, 3), ("PR", 1, 1)]),
+    "scan_json_matrix": (
+        "payload_id vintage state_name population_text state_fips",
+        [(1, 2024, name, people, code) for name, people, code in POPULATION[1:]],
+    ),
+    "stamp_load_metadata": (
+        "state_fips population acs_year loaded_at",
+        [(code, int(people), 2024, "2026-05-01 00:00:00") for _, people, code in POPULATION[1:]],
+    ),
+    "join_dimension_attribute": ("state_abbr total_stations census_region", [("CA", 5, "West"), ("AL", 1, "South"), ("PR", 1, "Territory")]),
+    "left_join_latest": (
+        "state_abbr registration_year total_ev_count prior_year_total yoy_growth_pct",
+        [("AL", 2022, 40, 0, None), ("CA", 2022, 800, 400, 100.0), ("WY", 2022, 10, None, None), ("PR", None, None, None, None)],
+    ),
+    "group_count": (
+        "state_abbr status_code stations",
+        [("CA", "E", 3), ("CA", "P", 1), ("CA", "T", 1), ("AL", "E", 1), ("PR", "T", 1)],
+    ),
+    "count_by_status": ("state_abbr status_e status_p status_t", [("CA", 3, 1, 1), ("AL", 1, 0, 0), ("PR", 0, 0, 1)]),
+    "count_with_capability": ("state_abbr stations_with_dcfast", [("CA", 1), ("AL", 1), ("PR", 0)]),
+    "sum_null_as_zero": (
+        "state_abbr ev_level1_evse_num ev_level2_evse_num ev_dc_fast_num",
+        [("CA", 1, 12, 2), ("AL", 0, 2, 1), ("PR", 0, 1, 0)],
+    ),
+    "sum_across_columns": ("state_abbr total_ports", [("CA", 15), ("AL", 3), ("PR", 1)]),
+    "count_distinct": ("state_abbr distinct_networks", [("CA", 2), ("AL", 1), ("PR", 0)]),
+    "min_max_date": (
+        "state_abbr earliest latest",
+        [("CA", "2020-03-01", "2022-07-15"), ("AL", "1994-06-01", "1994-06-01"), ("PR", "2023-01-01", "2023-01-01")],
+    ),
+    "group_by_year": (
+        "state_fips open_year stations ports",
+        [("06", 2020, 2, 6), ("06", 2022, 1, 3), ("01", 1994, 1, 3), ("72", 2023, 1, 1)],
+    ),
+    "latest_per_key_rows": (
+        "state_abbr registration_year bev_count phev_count",
+        [("AL", 2022, 30, 10), ("CA", 2022, 600, 200), ("WY", 2022, 5, 5)],
+    ),
+    "lag_prior_value": (
+        "state_abbr registration_year total_ev_count prior_total",
+        [("AL", 2021, 0, None), ("AL", 2022, 40, 0), ("CA", 2020, 400, None), ("CA", 2022, 800, 400), ("WY", 2022, 10, None)],
+    ),
+    "period_growth_pct": (
+        "state_abbr registration_year prior_year_total yoy_growth_pct",
+        [("AL", 2021, None, None), ("AL", 2022, 0, None), ("CA", 2020, None, None), ("CA", 2022, 400, 100.0), ("WY", 2022, None, None)],
+    ),
+    "rank_global": (
+        "state_abbr city national_rank",
+        [("CA", "San Jose", 1), ("PR", "San Juan", 2), ("AL", "Springfield", 3), ("CA", "Springfield", 4)],
+    ),
+    "rank_within_group": (
+        "state_abbr city state_rank",
+        [("CA", "San Jose", 1), ("CA", "Springfield", 2), ("AL", "Springfield", 1), ("PR", "San Juan", 1)],
+    ),
+    "blank_to_null_fields": (
+        "id city ev_network open_date",
+        [(i, city, network, opened or None) for i, _, city, _, _, _, _, network, opened in STATIONS],
+    ),
+    "upper_key": ("state upper_state records", [("CA", "CA", 4), ("ca", "CA", 1), ("AL", "AL", 1), ("PR", "PR", 1), ("GU", "GU", 1)]),
+    "normalize_label": (
+        "city label",
+        [("San Jose", "San Jose"), (" san jose ", "San Jose"), ("Springfield", "Springfield"), ("SPRINGFIELD", "Springfield"),
+         ("  ", None), (None, None), ("San Juan", "San Juan"), ("Hagatna", "Hagatna")],
+    ),
+    "coalesce_zero_ports": (
+        "id ev_level1_evse_num ev_level2_evse_num ev_dc_fast_num",
+        [(1, 0, 4, 0), (2, 1, 0, 2), (3, 0, 6, 0), (4, 0, 2, 0), (5, 0, 0, 0), (6, 0, 2, 1), (7, 0, 1, 0), (8, 0, 2, 0)],
+    ),
+    "extract_year": ("station_id open_year", [(1, 2020), (2, 2022), (3, 2022), (4, 2020), (5, None), (6, 1994), (7, 2023)]),
+    "guarded_ratio_values": ("state_abbr open_per_dcfast_station", [("CA", 3.0), ("AL", 1.0), ("PR", None)]),
+    "share_of_total": (
+        "state_abbr registration_year bev_share phev_share",
+        [("AL", 2021, None, None), ("AL", 2022, 0.75, 0.25), ("CA", 2020, 0.75, 0.25), ("CA", 2022, 0.75, 0.25), ("WY", 2022, 0.5, 0.5)],
+    ),
+}
+
+
+def _values(df, columns):
+    """Chosen columns as sorted rows, dates and times as text."""
+    rows = [tuple(str(v) if isinstance(v, dt.date) else v for v in row) for row in df.select(*columns.split()).collect()]
+    return sorted(rows, key=repr)
+
+
+@pytest.mark.parametrize("name", BLOCK_ROWS)
+def test_block_values(spark, golden, name):
+    columns, expected = BLOCK_ROWS[name]
+    assert _values(getattr(blocks, name)(spark, golden), columns) == sorted(expected, key=repr)
+
+
+def test_series_aligned_with_registrations(spark, golden):
+    rows = blocks.left_join_composite(spark, golden).where("new_stations > 0 OR total_ev_count IS NOT NULL")
+    assert _values(rows, "state_abbr vintage_year new_stations total_ev_count") == [
+        ("AL", 2021, 0, 0), ("AL", 2022, 0, 40), ("CA", 2020, 2, 400), ("CA", 2022, 1, 800), ("PR", 2023, 1, None), ("WY", 2022, 0, 10),
+    ]
+
+
+def test_scope_and_connector_lists(spark, golden, tmp_path):
+    # Made-up changes to the delivered records: each of the first five breaks one rule of the scope.
+    records = spark.read.parquet(f"{golden}/station_records.parquet")
+    changes = {"fuel_type": (1, "CNG"), "country": (2, "CA"), "access_code": (3, "private"), "status_code": (4, "X"),
+               "feed_token": (5, "2022-11-01T00:00:00Z")}
+    for column, (station, value) in changes.items():
+        records = records.withColumn(column, F.when(F.col("id") == station, value).otherwise(F.col(column)))
+    lists = F.expr("CASE id WHEN 6 THEN array('J1772', 'CHADEMO') WHEN 7 THEN array() WHEN 8 THEN NULL ELSE ev_connector_types END")
+    records.withColumn("ev_connector_types", lists).write.parquet(f"{tmp_path}/station_records.parquet")
+    assert _values(blocks.feed_scope_filter(spark, str(tmp_path)), "id") == [(6,), (7,), (8,)]
+    assert _values(blocks.array_to_delimited(spark, str(tmp_path)), "id connectors") == [
+        (1, "J1772"), (2, "J1772"), (3, "J1772"), (4, "J1772"), (6, "J1772,CHADEMO"), (7, None), (8, None),
+    ]
+    assert blocks.scan_table(spark, str(tmp_path)).count() == 8
