@@ -12,12 +12,13 @@ its own, they are merged, and only the merged one is ranked.
 
 from __future__ import annotations
 
-from collections import Counter, defaultdict
+from collections import defaultdict
 from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -26,47 +27,58 @@ from gridgap.llm import tables
 MIN_DOCS = 3
 TOP_TERMS = 200
 SCALE_STEPS = (1000, 1000, 1000)  # multiplied, the billion that a probability of one stands for
-# Terms a task counts before it passes them on; bounds its memory.
-COUNTED_TERMS = 400_000
+# Text whose terms a task counts at once; bounds its memory. A longer text is counted alone.
+PIECE_BYTES = 8_000_000
 # New rows a task gathers before it reduces them to skybands.
 WAITING_ROWS = 500_000
 # Terms compared with a skyband at once.
 BLOCK = 512
+# Totals at which the remaining terms are compared with a skyband as a whole.
+QUICK_TESTS = 64
 # Lower-cases A-Z; other ASCII characters than letters become blanks.
 TERM_BYTES = bytes(b + 32 if 65 <= b <= 90 else b if 97 <= b <= 122 or b >= 128 else 32 for b in range(256))
 GROUP = ["lang", "source"]
 
 
-def terms(text: str | None) -> list[bytes]:
-    """Runs of ASCII letters and non-ASCII characters, in UTF-8."""
-    return (text or "").encode().translate(TERM_BYTES).split()
+def _count_piece(groups: np.ndarray, texts: pa.Array) -> tuple[np.ndarray, pa.Array, np.ndarray, np.ndarray]:
+    """Group, term, occurrences and documents of the blank-separated terms of some texts, given each text's group."""
+    found = pc.ascii_split_whitespace(texts)
+    encoded = found.flatten().dictionary_encode()
+    words = encoded.dictionary
+    text = np.repeat(np.arange(len(texts)), pc.list_value_length(found).to_numpy(zero_copy_only=False))
+    in_text, times = np.unique(text * len(words) + encoded.indices.to_numpy(), return_counts=True)
+    text, word = np.divmod(in_text, max(len(words), 1))
+    in_group, place = np.unique(groups[text] * len(words) + word, return_inverse=True)
+    n = np.bincount(place, weights=times, minlength=len(in_group)).astype(np.int64)
+    group, word = np.divmod(in_group, max(len(words), 1))
+    return group, words.take(pa.array(word)), n, np.bincount(place, minlength=len(in_group))
 
 
 def _count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Occurrences and documents of each term per language and source, in parts."""
-    seen, docs = defaultdict(Counter), defaultdict(Counter)
-
-    def results() -> Iterator[pa.RecordBatch]:
-        for (lang, source), counts in seen.items():
-            n = len(counts)
-            columns = [pa.repeat(lang, n), pa.repeat(source, n), pa.array(counts.keys(), pa.binary())]
-            # Both counters met their terms in the same order.
-            columns += [pa.array(c.values(), pa.int64()) for c in (counts, docs[lang, source])]
-            yield pa.RecordBatch.from_arrays(columns, ["lang", "source", "term", "n", "n_docs"])
-        seen.clear()
-        docs.clear()
+    """Occurrences and documents of each term per language and source, in parts.
 
+    Terms are runs of ASCII letters and non-ASCII characters, in UTF-8.
+    """
     for batch in batches:
-        for lang, source, text in zip(*(batch[name].to_pylist() for name in ("lang", "source", "text"))):
-            found = terms(text)
-            seen[lang, source].update(found)
-            docs[lang, source].update(dict.fromkeys(found).keys())
-        if sum(map(len, seen.values())) > COUNTED_TERMS:
-            yield from results()
-    yield from results()
-
-
-def probabilities(counts: np.ndarray, total: np.ndarray | int, n_terms: int) -> np.ndarray:
+        if not batch.num_rows:
+            continue
+        langs, sources = (batch[name].dictionary_encode() for name in GROUP)
+        groups = langs.indices.to_numpy().astype(np.int64) * len(sources.dictionary) + sources.indices.to_numpy()
+        texts = batch["text"]
+        _, offsets, data = texts.buffers()
+        plain = (data.to_pybytes() if data else b"").translate(TERM_BYTES)
+        texts = pa.Array.from_buffers(texts.type, len(texts), [None, offsets, pa.py_buffer(plain)], offset=texts.offset)
+        piece = np.cumsum(pc.binary_length(texts).to_numpy().astype(np.int64)) // PIECE_BYTES
+        starts = np.append(0, np.flatnonzero(np.diff(piece)) + 1)
+        for start, end in zip(starts, np.append(starts[1:], len(texts))):
+            group, term, n, n_docs = _count_piece(groups[start:end], texts.slice(start, end - start))
+            lang, source = np.divmod(group, len(sources.dictionary))
+            columns = [langs.dictionary.take(pa.array(lang)), sources.dictionary.take(pa.array(source)), term.cast(pa.binary())]
+            counted = pa.RecordBatch.from_arrays([*columns, pa.array(n), pa.array(n_docs)], ["lang", "source", "term", "n", "n_docs"])
+            yield counted.filter(pc.not_equal(pc.binary_length(term), 0))  # blanks at a text's ends leave an empty term
+
+
+def probabilities(counts: np.ndarray, total: np.ndarray | int, n_terms: np.ndarray | int) -> np.ndarray:
     """1 + floor(10^9 * (count + 1) / (total + n_terms)), by long division so that nothing overflows."""
     divisor = total + n_terms
     result, rest = np.zeros_like(counts), counts + 1
@@ -81,22 +93,43 @@ def excess(p: np.ndarray, q: np.ndarray) -> np.ndarray:
     return (p - q) * (p - q) // q
 
 
+def _clearly_beaten(rows: np.ndarray, kept: np.ndarray, total: np.ndarray, order: np.ndarray, k: int) -> np.ndarray:
+    """Which rows k of the kept ones dominate, by a quick test that may miss some.
+
+    For some totals it finds the k-th place in `order` among the kept rows up
+    to that total; later rows with a total as high are dominated by all k.
+    """
+    by_total = kept[np.argsort(total[kept], kind="stable")]
+    sizes = np.unique(np.linspace(k, len(kept), QUICK_TESTS).astype(int))
+    limits = np.array([np.partition(order[by_total[:size]], k - 1)[k - 1] for size in sizes])
+    test = np.searchsorted(total[by_total[sizes - 1]], total[rows], side="right") - 1
+    return (test >= 0) & (order[rows] > limits[test])
+
+
 def skyband(count: np.ndarray, total: np.ndarray, order: np.ndarray, k: int) -> np.ndarray:
     """Rows that fewer than k others dominate: with a count as high, a total as low, and earlier in `order`."""
     rows = np.lexsort((order, total, -count))
+    # Places instead of values: half the bytes to compare.
+    total, order = np.unique(total, return_inverse=True)[1].astype(np.int32), order.astype(np.int32)
     kept = rows[:0]
-    for start in range(0, len(rows), BLOCK):
-        block = rows[start : start + BLOCK]
-        low, early = total[block][:, None], order[block][:, None]
-        beaten = ((total[kept] <= low) & (order[kept] < early)).sum(axis=1)
-        beaten += np.tril((total[block] <= low) & (order[block] < early), -1).sum(axis=1)
+    while len(rows):
+        block, rows = rows[:BLOCK], rows[BLOCK:]
+        low, early = total[block], order[block]
+        # Terms run along the last axis, so that whole rows of the comparison are added up.
+        beaten = np.zeros(len(block), np.int32)
+        for start in range(0, len(kept), 255):
+            some = kept[start : start + 255]
+            beaten += ((total[some, None] <= low) & (order[some, None] < early)).sum(axis=0, dtype=np.uint8)
+        beaten += np.triu((total[block, None] <= low) & (order[block, None] < early), 1).sum(axis=0)
         kept = np.append(kept, block[beaten < k])
+        if len(kept) >= k and len(rows):
+            rows = rows[~_clearly_beaten(rows, kept, total, order, k)]
     return kept
 
 
 def _group_skyband(rows: pd.DataFrame, k: int) -> pd.DataFrame:
     order = np.empty(len(rows), np.int64)
-    order[np.argsort(rows["term"].to_numpy(), kind="stable")] = np.arange(len(rows))
+    order[pc.sort_indices(pa.array(rows["term"], pa.binary())).to_numpy()] = np.arange(len(rows))
     return rows.iloc[skyband(rows["n"].to_numpy(), rows["total"].to_numpy(), order, k)]
 
 
@@ -122,11 +155,13 @@ def _strongest(totals: dict, languages: dict, k: int):
 
     def valued(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            for (lang, source), rows in batch.groupby(GROUP, sort=False):
-                n_terms, total = languages[lang]
-                p = probabilities(rows["n"].to_numpy(), totals[lang][source], n_terms)
-                q = probabilities(rows["total"].to_numpy(), total, n_terms)
-                yield rows.assign(value=excess(p, q))[p > q]
+            lang, langs = pd.factorize(batch["lang"])
+            source, sources = pd.factorize(batch["source"])
+            sizes = np.array([[totals[a].get(b, 0) for b in sources] for a in langs], np.int64).reshape(len(langs), len(sources))
+            n_terms, total = np.array([languages[a] for a in langs], np.int64).reshape(-1, 2)[lang].T
+            p = probabilities(batch["n"].to_numpy(), sizes[lang, source], n_terms)
+            q = probabilities(batch["total"].to_numpy(), total, n_terms)
+            yield batch.assign(value=excess(p, q))[p > q]
 
     return lambda batches: _keep_skybands(k)(valued(batches))
 
