@@ -1,8 +1,9 @@
 """Turns messages that quote each other into reply-ordered conversations without quotes.
 
 Mail and forum messages repeat what they answer behind `>` marks, nested once
-per reply. Every quoted line is hashed and linked to the latest earlier message
-that wrote it; the closest quote level names the message replied to. Following those
+per reply. Every quoted passage, a line or a sentence that runs over several lines, is
+hashed and linked to the latest earlier message that wrote it, however its lines were
+wrapped since; the closest quote level names the message replied to. Following those
 links gives each message its thread. All of it runs as built-in functions.
 """
 
@@ -21,6 +22,8 @@ BROADCAST_REPLIES = 1_000_000
 QUOTE_MARKS = r"^(?:[ \t]*>)+"
 # Lines that announce a quote, in the four languages of the corpus.
 ATTRIBUTION = r"(?i)^.{0,200}\b(?:wrote|schrieb|a écrit|escribió) ?:\s*$"
+# Ends of sentences and of paragraphs.
+SENTENCE_END = r"[.!?…]+\s+|\n"
 
 
 def _level(line: Column) -> Column:
@@ -28,34 +31,56 @@ def _level(line: Column) -> Column:
     return F.length(F.regexp_replace(F.regexp_extract(line, QUOTE_MARKS, 0), r"[^>]", ""))
 
 
-def _normalised(line: Column) -> Column:
-    """Letters and digits in lower case with single spaces, without quote marks."""
-    return F.trim(F.regexp_replace(F.lower(F.regexp_replace(line, QUOTE_MARKS, "")), r"[^\p{L}\p{N}]+", " "))
+def _unmarked(line: Column) -> Column:
+    return F.trim(F.regexp_replace(line, QUOTE_MARKS, ""))
+
+
+def _normalised(passage: Column) -> Column:
+    """Letters and digits in lower case with single spaces."""
+    return F.trim(F.regexp_replace(F.lower(passage), r"[^\p{L}\p{N}]+", " "))
+
+
+def _passages(lines: Column, level: Column) -> Column:
+    """Distinct normalised lines and sentences of one quote level.
+
+    Sentences run on over line breaks, but not over blank lines or other levels.
+    """
+    here = F.transform(lines, lambda line: F.when(line["level"] == level, line["words"]).otherwise(""))
+    joined = F.array_join(F.transform(here, lambda words: F.when(words == "", "\n").otherwise(words)), " ")
+    return F.array_distinct(F.transform(F.array_union(here, F.split(joined, SENTENCE_END)), _normalised))
 
 
 def own_text(text: Column) -> Column:
     """A message without quoted lines and without the lines that announce them."""
-    lines = F.filter(F.split(text, "\r?\n"), lambda line: ~line.rlike(QUOTE_MARKS) & ~line.rlike(ATTRIBUTION))
-    return F.trim(F.array_join(lines, "\n"), F.lit(" \t\n"))
+    lines = F.split(text, "\r?\n")
+
+    def own(line: Column, at: Column) -> Column:
+        announces = line.rlike(ATTRIBUTION) & F.coalesce(F.get(lines, at + 1).rlike(QUOTE_MARKS), F.lit(False))
+        return ~line.rlike(QUOTE_MARKS) & ~announces
+
+    return F.trim(F.array_join(F.filter(lines, own), "\n"), F.lit(" \t\n"))
 
 
 def reply_links(messages: DataFrame) -> DataFrame:
     """The message each message answers: (conv_id, turn, reply_to, quote_levels).
 
-    Only messages that quote an earlier one have a row. A quoted line that
-    several messages wrote comes from the latest of them before the quote. The closest quote level with a
-    known line decides; within it the message with most quoted characters, then
+    Only messages that quote an earlier one have a row. A quoted passage that
+    several messages wrote comes from the latest of them before the quote. The
+    closest quote level with a known passage decides; within it the message with most quoted characters, then
     the latest.
     """
-    lines = (
-        messages.select("conv_id", "turn", F.explode(F.split("text", "\r?\n")).alias("line"))
-        .select("conv_id", "turn", _level(F.col("line")).alias("level"), _normalised(F.col("line")).alias("words"))
-        .where("words != '' AND conv_id IS NOT NULL AND turn IS NOT NULL")
+    split = F.transform(F.split("text", "\r?\n"), lambda line: F.struct(_level(line).alias("level"), _unmarked(line).alias("words")))
+    passages = (
+        messages.where("conv_id IS NOT NULL AND turn IS NOT NULL")
+        .select("conv_id", "turn", split.alias("lines"))
+        .select("conv_id", "turn", "lines", F.explode(F.array_distinct("lines.level")).alias("level"))
+        .select("conv_id", "turn", "level", F.explode(_passages(F.col("lines"), F.col("level"))).alias("words"))
+        .where("words != ''")
         .select("conv_id", "turn", "level", F.xxhash64("words").alias("passage"), F.length("words").alias("size"))
     )
     earlier = Window.partitionBy("conv_id", "passage").orderBy("turn").rangeBetween(Window.unboundedPreceding, -1)
     votes = (
-        lines.withColumn("origin", F.max(F.when(F.col("level") == 0, F.col("turn"))).over(earlier))
+        passages.withColumn("origin", F.max(F.when(F.col("level") == 0, F.col("turn"))).over(earlier))
         .where("level > 0 AND origin IS NOT NULL")
         .groupBy("conv_id", "turn", "level", "origin")
         .agg(F.sum("size").alias("size"))
