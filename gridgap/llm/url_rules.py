@@ -87,12 +87,12 @@ def judge_urls(urls: DataFrame, rules: DataFrame, url_col: str = "url", default:
     return (
         _with_hashes(expressions)
         .join(
-            bounded_broadcast(_with_hashes(prepared).withColumnsRenamed({"rule_host": "matched_host", "rule_path": "matched_path"}), BROADCAST_RULES),
-            ["short", "digest"],
+            bounded_broadcast(_with_hashes(prepared).withColumnsRenamed({"rule_host": "matched_host", "rule_path": "matched_path", "digest": "matched"}), BROADCAST_RULES),
+            "short",
             "left",
         )
         .groupBy("url", "host", "path")
-        .agg(F.max(F.when(F.col("rule").isNotNull(), fits)).alias("best"))
+        .agg(F.max(F.when(F.col("digest") == F.col("matched"), fits)).alias("best"))
         .select("url", "host", "path", F.col("best.rule").alias("rule"), F.coalesce("best.verdict", F.lit(default)).alias("verdict"))
     )
 
@@ -102,5 +102,5 @@ def page_verdicts(spark: SparkSession, base_dir: str) -> DataFrame:
     pages = tables.pages(spark, base_dir).select("page_id", "url")
     verdicts = judge_urls(pages, rule_table(spark)).withColumnRenamed("url", "judged")
     return pages.join(verdicts, pages["url"].eqNullSafe(verdicts["judged"])).select(
-        "page_id", "url", "host", "path", "rule", "verdict"
+        "page_id", "host", "path", "rule", "verdict", "url"
     )
