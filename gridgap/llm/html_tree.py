@@ -20,13 +20,18 @@ NOT_TEXT = frozenset(
     "aside audio button canvas datalist dialog footer form head iframe menu nav noscript object script search select "
     "style svg template textarea title video".split()
 )
-# Words in class, id or role that mark menus, page furniture, adverts, notices and reader comments.
+# Words that mark menus, page furniture, adverts, notices and reader comments. A name in class, id or role counts
+# when it is made of these and of words for parts of a page alone: `cookie-bar` does, `share-price` doesn't.
 FURNITURE = frozenset(
     "ad ads advert advertisement adverts advertising alert banner breadcrumb breadcrumbs comment comments complementary "
     "consent contentinfo cookie cookies disclaimer discussion footer gdpr header masthead menu modal nav navbar "
     "navigation newsletter notice notification pagination popup promo promoted promotion related replies reply search "
     "share sharing sidebar signup social sponsor sponsored subscribe subscription toolbar widget".split()
 )
+PAGE_PARTS = frozenset(
+    "area bar block bottom box container content global group inner item left links list main mobile outer page panel "
+    "post posts primary right secondary section site slot top unit wrap wrapper".split()
+)
 PROSE = frozenset("p h1 h2 h3 h4 h5 h6 pre blockquote".split())
 # An open element of the first kind ends where one of the second kind starts.
 ENDS_BEFORE = {
@@ -40,7 +45,17 @@ ENDS_BEFORE = {
 }
 # Elements that may stand in a head; any other ends it, and so does text.
 IN_HEAD = frozenset("base basefont bgsound head html link meta noframes noscript script style template title".split())
-MARK = re.compile(r"[a-z]+")
+WORD = re.compile(r"[a-z]+")
+
+
+def _names_furniture(names: str, in_article: bool) -> bool:
+    """Whether one of the names in a class, id or role marks page furniture; an article has a header of its own."""
+    for name in names.lower().split():
+        words = set(WORD.findall(name))
+        marks = words & FURNITURE
+        if marks and words <= FURNITURE | PAGE_PARTS and not (in_article and marks == {"header"}):
+            return True
+    return False
 
 
 @dataclass(slots=True)
@@ -99,20 +114,19 @@ class PageTree(HTMLParser):
         if tag == "br":
             self.buffer.append(" ")
         top = self.open[-1]
-        marks = {word for name, value in attrs if value and name in ("class", "id", "role") for word in MARK.findall(value.lower())}
-        ruled_out = tag in NOT_TEXT or (not marks.isdisjoint(FURNITURE) and tag not in ("html", "body", "article", "main"))
         if tag in BLOCKS:
             self._end_block()
             while top.tag in ENDS_BEFORE and tag in ENDS_BEFORE[top.tag]:
                 self._close_top()
                 top = self.open[-1]
-        elif not ruled_out:
-            return
-        if tag in VOID:
+        # The outermost article is the page's own; those inside it may be comments or teasers.
+        own = tag in ("html", "body", "main") or (tag == "article" and not top.landmark) or tag in PROSE and top.landmark
+        named = any(value and name in ("class", "id", "role") and _names_furniture(value, top.landmark) for name, value in attrs)
+        ruled_out = tag in NOT_TEXT or (named and not own) or (tag == "header" and not top.landmark)
+        # Inline elements matter only where they, or what they stand in, are ruled out.
+        if tag in VOID or not (tag in BLOCKS or ruled_out or top.furniture):
             return
-        main = tag in ("article", "main") or "main" in marks and "role" in dict(attrs)
-        if tag == "header" and not top.landmark:
-            ruled_out = True
+        main = tag in ("article", "main") or dict(attrs).get("role") == "main"
         element = Element(tag, top, top.landmark or main, top.furniture or ruled_out)
         element.digest.update(tag.encode())
         self.open.append(element)

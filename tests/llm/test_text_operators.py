@@ -3,6 +3,7 @@
 import base64
 import hashlib
 import random
+import re
 
 import numpy as np
 import pytest
@@ -271,3 +272,50 @@ def test_good_texts_left_out_of_the_trusted_set_are_kept_about_as_often(spark, s
     judged = verdicts.where("NOT base_failed").join(good, "doc_id").groupBy("trusted")
     rates = dict(judged.agg(F.avg(F.col("kept").cast("int"))).collect())
     assert abs(rates[True] - rates[False]) < 0.05 and min(rates.values()) > least, rates
+
+
+def test_rewrapped_quotes_and_own_lines(spark):
+    # Made-up messages: the second quotes the first with its lines wrapped anew, the third only announces something.
+    first = "The garden needs water every day in summer.\nPlease close the gate when you leave it tonight."
+    quote = "> The garden needs water every\n> day in summer. Please close the gate\n> when you leave it tonight."
+    rows = [(1, 0, "a", "Unrelated opening."), (1, 1, "b", first), (1, 2, "a", f"Anna wrote:\n{quote}\nI will."),
+            (1, 3, "b", "This is what my grandmother wrote:\nWater early."), (1, 4, "a", None), (1, 5, "a", "")]
+    got = quotes.unquoted_conversations(spark.createDataFrame(rows, "conv_id long, turn int, role string, text string")).collect()
+    assert {r["turn"]: (r["reply_to"], r["text"]) for r in got} == {
+        0: (None, "Unrelated opening."),
+        1: (None, first),
+        2: (1, "I will."),
+        3: (None, "This is what my grandmother wrote:\nWater early."),
+        4: (None, None),
+        5: (None, ""),
+    }
+
+
+@pytest.mark.parametrize(
+    ("article", "text"),
+    [
+        ('<section id="search-for-life"><p>Mars</p></section>', "Mars"),
+        ('<h2 id="social-reform">Reform</h2><p class="share-price">Up</p>', "Reform\n\nUp"),
+        ('<header class="article-header"><h1>Title</h1></header><p>Body</p>', "Title\n\nBody"),
+        ('<header class="header"><h1>Title</h1></header>', "Title"),
+        ('<p>Before <span class="ad"><span>Buy</span> now cheap</span> after</p>', "Before after"),
+        ('<p>Story</p><article class="comment"><p>First!</p></article>', "Story"),
+        ('<p>Story</p><div class="cookie-bar site-notice">We use cookies</div>', "Story"),
+        ('<p>Story</p><div id="comments"><p>Nice</p></div><div class="related-posts">More</div>', "Story"),
+    ],
+)
+def test_names_that_mark_furniture(article, text):
+    assert html_text.main_text(f"<html><body><main><article>{article}</article></main></body></html>") == text
+    assert html_text.main_text(f"<html><body><main>{article}</main></body></html>") == text
+
+
+def test_registered_url_and_text_queries_match_a_recount(spark, sf0001):
+    rules = [("net", "/", "block"), ("example.net", "/en/", "allow"), ("example.com", "/de/", "block"), ("org", "/fr/", "allow")]
+    for row in url_rules.page_verdicts(spark, sf0001).collect():
+        _, found, rest = (row["url"] or "").partition("://")
+        host = re.split(r"[/?#]", rest)[0] if found else ""
+        path = re.split(r"[?#]", rest[len(host) :])[0] if found else ""
+        host = host.lower()
+        fits = [(len(h + p), h + p, v) for h, p, v in rules if ("." + host).endswith("." + h) and path.startswith(p)]
+        _, rule, verdict = max(fits, default=(0, None, "allow"))
+        assert (row["host"], row["path"], row["rule"], row["verdict"]) == (host, path, rule, verdict)
