@@ -41,13 +41,13 @@ def _normalised(passage: Column) -> Column:
 
 
 def _passages(lines: Column, level: Column) -> Column:
-    """Distinct normalised lines and sentences of one quote level.
+    """Distinct lines and sentences of one quote level.
 
     Sentences run on over line breaks, but not over blank lines or other levels.
     """
     here = F.transform(lines, lambda line: F.when(line["level"] == level, line["words"]).otherwise(""))
     joined = F.array_join(F.transform(here, lambda words: F.when(words == "", "\n").otherwise(words)), " ")
-    return F.array_distinct(F.transform(F.array_union(here, F.split(joined, SENTENCE_END)), _normalised))
+    return F.array_union(here, F.split(joined, SENTENCE_END))
 
 
 def own_text(text: Column) -> Column:
@@ -75,6 +75,7 @@ def reply_links(messages: DataFrame) -> DataFrame:
         .select("conv_id", "turn", split.alias("lines"))
         .select("conv_id", "turn", "lines", F.explode(F.array_distinct("lines.level")).alias("level"))
         .select("conv_id", "turn", "level", F.explode(_passages(F.col("lines"), F.col("level"))).alias("words"))
+        .withColumn("words", _normalised(F.col("words")))
         .where("words != ''")
         .select("conv_id", "turn", "level", F.xxhash64("words").alias("passage"), F.length("words").alias("size"))
     )
