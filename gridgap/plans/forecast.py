@@ -1,8 +1,8 @@
 """Twelve-month station forecast per state from the yearly station series.
 
-For each state a least-squares line is fitted to yearly new stations over a
-trailing window of years ending at the as-of year; the line's value for the
-next year, floored at zero, is added to the current running total. The fit
+For each state a least-squares line is fitted to yearly new stations over the
+last complete years, those before the as-of year; the line's value for the next
+year, floored at zero, is added to the current running total. The fit
 uses Spark's regression aggregates on the dense series, so every state gets a
 forecast, including states with no stations (forecast 0).
 """
@@ -26,11 +26,13 @@ TREND_YEARS = 5
 
 def forecast_from_series(series: DataFrame, as_of_year: int, trend_years: int = TREND_YEARS) -> DataFrame:
     """One forecast row per state of a dense state-year series."""
-    window = series.where(F.col("vintage_year").between(as_of_year - trend_years + 1, as_of_year))
+    # The as-of year is still under way: it gives the current total, but its openings would pull the trend down.
+    window = series.where(F.col("vintage_year").between(as_of_year - trend_years, as_of_year))
+    opened = F.when(F.col("vintage_year") < as_of_year, F.col("new_stations"))
     fit = window.groupBy(*K).agg(
-        F.regr_slope("new_stations", "vintage_year").alias("trend_slope"),
-        F.regr_intercept("new_stations", "vintage_year").alias("_intercept"),
-        F.avg("new_stations").alias("_mean"),
+        F.regr_slope(opened, "vintage_year").alias("trend_slope"),
+        F.regr_intercept(opened, "vintage_year").alias("_intercept"),
+        F.avg(opened).alias("_mean"),
         F.max(F.when(F.col("vintage_year") == as_of_year, F.col("cumulative_stations"))).alias("current_stations"),
     )
     # A flat history has no defined slope; the mean is then the trend.

@@ -67,7 +67,7 @@ def test_forecast_matches_least_squares(spark, sf001):
     got = forecast.station_growth_forecast(spark, sf001, 2026, 5).toPandas().set_index("state_fips")
     assert len(got) == series.state_fips.nunique()
     for fips, g in series.groupby("state_fips"):
-        w = g[(g.vintage_year >= 2022) & (g.vintage_year <= 2026)]
+        w = g[(g.vintage_year >= 2021) & (g.vintage_year <= 2025)]  # 2026 is still under way
         y = w.new_stations.to_numpy(dtype=float)
         x = w.vintage_year.to_numpy(dtype=float)
         slope, intercept = np.polyfit(x, y, 1) if np.ptp(y) > 0 else (0.0, y.mean())
