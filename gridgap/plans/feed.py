@@ -11,10 +11,19 @@ from gridgap import params
 from gridgap.functions.time import iso_instant
 from gridgap.plans import inputs
 from gridgap.session import new_work_dir
+from gridgap.sinks.ledger import count_new_pages
 from gridgap.sinks.publish import publish, read_current, record_rejection, stored_token
 from gridgap.sources.polls import parse_polls
 from gridgap.sources.population import newest_valid_payload
-from gridgap.sources.stations import SCOPE_RULES, first_failed_rule, in_scope, newest_snapshot, snapshot_status, typed_stations
+from gridgap.sources.stations import (
+    SCOPE_RULES,
+    first_failed_rule,
+    in_scope,
+    newest_snapshot,
+    snapshot_status,
+    status_of_pages,
+    typed_stations,
+)
 
 RAW_STATIONS = "raw_stations"
 
@@ -31,14 +40,15 @@ class SnapshotRejected(Exception):
 def load_station_snapshots(records: DataFrame, envelopes: DataFrame, root: str, table: str = RAW_STATIONS) -> str | None:
     """Load every snapshot newer than the stored token, in token order.
 
-    All envelopes of the pending snapshots are count-checked in one pass before
-    anything is written. Rejected snapshots are logged and change nothing. Of
-    the accepted ones only the greatest is written, since each later load
-    replaces the earlier ones in full. Returns the token now published.
+    Pages that no earlier load has counted are counted in one pass and noted in
+    the page ledger, against which all pending snapshots are checked. Rejected
+    snapshots are logged and change nothing. Of the accepted ones only the
+    greatest is written, since each later load replaces the earlier ones in
+    full. Returns the token now published.
     """
     spark = records.sparkSession
     last = stored_token(spark, root, table)
-    status = snapshot_status(records, envelopes)
+    status = status_of_pages(count_new_pages(records, envelopes, root))
     if last is not None:
         status = status.where(F.col("feed_token") > last)
     pending = status.select("feed_token", "accepted").orderBy("feed_token").collect()

@@ -149,8 +149,12 @@ def envelope_counts(records: DataFrame, envelopes: DataFrame) -> DataFrame:
 
 def snapshot_status(records: DataFrame, envelopes: DataFrame) -> DataFrame:
     """Per delivered snapshot: envelopes, declared and received records, acceptance."""
-    per_env = envelope_counts(records, envelopes)
-    return per_env.groupBy("feed_token").agg(
+    return status_of_pages(envelope_counts(records, envelopes))
+
+
+def status_of_pages(counted: DataFrame) -> DataFrame:
+    """The same from pages whose records are already counted as `received`."""
+    return counted.groupBy("feed_token").agg(
         F.count(F.lit(1)).alias("envelopes"),
         F.sum("total_results").cast("bigint").alias("declared_records"),
         F.sum("received").cast("bigint").alias("received_records"),
