@@ -23,11 +23,14 @@ from pyspark.sql.functions import pandas_udf
 
 from gridgap.llm import tables
 from gridgap.llm.fm_index import FmIndex
+from gridgap.operators.conform import bounded_broadcast
 
 WINDOW_WORDS = 20
 ANCHOR_WORDS = 8
 # Different passages with one anchor beyond which each window is dealt by its own hash.
 ANCHOR_PASSAGES = 2_000
+# Crowded anchors sent to every task, 8 bytes each; if there are more, the passages are shuffled to them.
+SENT_ANCHORS = 500_000
 # A shard holds about this many passages.
 SHARD_PASSAGES = 20_000
 MIN_SHARDS = 48
@@ -125,7 +128,8 @@ def _merged(found: DataFrame, keys: list[str]) -> DataFrame:
 def _sharded(found: DataFrame) -> DataFrame:
     """Deal passages to shards of bounded size; those of crowded anchors go window by window."""
     sizes = tables.written(found.groupBy("anchor").count(), "anchor-sizes")
-    crowded = sizes.where(F.col("count") > ANCHOR_PASSAGES).select("anchor")
+    # Few by nature, at most one anchor in ANCHOR_PASSAGES passages; sent to all tasks, they leave the passages in place.
+    crowded = bounded_broadcast(sizes.where(F.col("count") > ANCHOR_PASSAGES).select("anchor"), SENT_ANCHORS)
     windows = F.expr(
         f"transform(sequence(0, cast(length(words) / {HASH_BYTES} as int) - {WINDOW_WORDS}),"
         f" i -> substring(words, {HASH_BYTES} * i + 1, {HASH_BYTES * WINDOW_WORDS}))"
