@@ -18,6 +18,7 @@ from gridgap.functions.numbers import port_total
 from gridgap.operators.conform import conform_by_abbr
 from gridgap.sinks.publish import publish, read_current
 from gridgap.sources.stations import in_scope, raw_record_schema
+from gridgap.streaming.feed_stream import BYTES_PER_TRIGGER
 
 SUPPLY = "stream_state_supply"
 
@@ -32,20 +33,16 @@ def supply_by_snapshot(records: DataFrame, dim: DataFrame) -> DataFrame:
     )
 
 
-# Pages (files) taken per micro-batch, oldest first.
-PAGES_PER_TRIGGER = 8
-
-
 def start_supply_stream(
     spark: SparkSession,
     records_dir: str,
     dim: DataFrame,
     root: str,
     available_now: bool = True,
-    files_per_trigger: int = PAGES_PER_TRIGGER,
+    bytes_per_trigger: int = BYTES_PER_TRIGGER,
 ) -> StreamingQuery:
     records = (
-        spark.readStream.schema(raw_record_schema()).option("maxFilesPerTrigger", files_per_trigger).parquet(records_dir)
+        spark.readStream.schema(raw_record_schema()).option("maxBytesPerTrigger", bytes_per_trigger).parquet(records_dir)
     )
 
     def sink(batch: DataFrame, batch_id: int) -> None:
@@ -62,10 +59,10 @@ def start_supply_stream(
 
 
 def run_supply_stream(
-    spark: SparkSession, records_dir: str, dim: DataFrame, root: str, files_per_trigger: int = PAGES_PER_TRIGGER
+    spark: SparkSession, records_dir: str, dim: DataFrame, root: str, bytes_per_trigger: int = BYTES_PER_TRIGGER
 ) -> DataFrame:
     """Process everything landed so far, stop, and return the current result."""
-    query = start_supply_stream(spark, records_dir, dim, root, True, files_per_trigger)
+    query = start_supply_stream(spark, records_dir, dim, root, True, bytes_per_trigger)
     query.awaitTermination()
     if query.exception() is not None:
         raise query.exception()
