@@ -21,8 +21,6 @@ MAX_REPEAT_PERCENT = 20
 BUCKETS = 1 << 16
 # A text is rejected when its average n-gram is likelier in the raw corpus by this much (natural log).
 MIN_LOG_RATIO = -0.1
-# The target corpus is this many trusted documents at most, drawn by a hash of their id.
-TRUSTED_DOCUMENTS = 200_000
 # Pseudo-count per bucket and corpus; keeps the chance counts of a small corpus from weighing like evidence.
 SMOOTHING = 3.0
 
@@ -119,16 +117,15 @@ def measure(docs: DataFrame, text_col: str = "text") -> DataFrame:
 def log_ratios(docs: DataFrame, trusted: DataFrame) -> list[float]:
     """Per n-gram bucket, log of its probability in the trusted texts over that in all texts.
 
-    `docs` holds (doc_id, text), `trusted` the doc_ids of the target corpus, of
-    which TRUSTED_DOCUMENTS are used at most. The raw multinomial covers every
-    n-gram of every text. The result has BUCKETS numbers for each half of the
-    texts, counted in the other half: a text is never judged by its own n-grams,
-    which would favour the trusted ones. Without a trusted text all ratios are
-    zero.
+    `docs` holds (doc_id, text), `trusted` the doc_ids of the target corpus.
+    Both multinomials cover every n-gram of every text of theirs. The result has
+    BUCKETS numbers for each half of the texts, counted in the other half: a text
+    is never judged by its own n-grams, which would favour the trusted ones.
+    Without a trusted text all ratios are zero.
     """
-    known = tables.drawn(trusted.select("doc_id").where("doc_id IS NOT NULL").distinct(), TRUSTED_DOCUMENTS)
+    known = trusted.select("doc_id").where("doc_id IS NOT NULL").distinct().withColumn("target", F.lit(1))
     counts = (
-        docs.join(F.broadcast(known.withColumn("target", F.lit(1))), "doc_id", "left")
+        docs.join(known, "doc_id", "left")
         .select("target", (1 - _half(F.col("text"))).alias("half"), word_hashes(F.col("text")).alias("word"))
         .select("target", "half", F.inline(F.arrays_zip("word", F.slice("word", F.lit(2), F.size("word")).alias("following"))))
         .select("target", "half", F.explode(F.array(_bucket(F.col("word")), _bucket(_pair(F.col("word"), F.col("following"))))).alias("bucket"))
