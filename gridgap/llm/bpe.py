@@ -1,8 +1,8 @@
 """Byte-pair encoding of whole texts with a public tokenizer file, and decoding.
 
-The corpus' frequent words are encoded once and compiled into a lexicon that
-every task memory-maps. Other words are merged pair by pair in the order of the
-tokenizer's merge list. Each task remembers words it has met, so the cost
+The whole words of the tokenizer's vocabulary are encoded once and compiled into
+a lexicon that every task memory-maps. Other words are merged pair by pair in the
+order of the tokenizer's merge list. Each task remembers words it has met, so the cost
 follows distinct words, not text length.
 """
 
@@ -31,10 +31,6 @@ from gridgap.llm.lexicon import Lexicon, compile_lexicon
 from gridgap.session import new_work_dir
 
 TOKENIZER_FILE = "word_bpe_49k.json"
-# A word enters the lexicon when it makes up at least this share of all words, so at most 100,000 do.
-FREQUENT_SHARE = 1e-5
-# The lexicon is chosen from about this many documents; words it lacks are merged exactly, so ids never depend on it.
-LEXICON_DOCUMENTS = 20_000
 # Words a task remembers before it starts afresh; bounds its memory.
 REMEMBERED_WORDS = 300_000
 MERGED_WORDS = 100_000
@@ -87,6 +83,12 @@ class WordEncoder:
             return [p if p.isascii() else "".join(map(self.alphabet.__getitem__, p.encode())) for p in LATIN_PIECES.findall(text.lower())]
         return [piece for piece, _ in self.splitter.pre_tokenize_str(self.normalizer.normalize_str(text))]
 
+    def whole_words(self) -> list[str]:
+        """Words that the vocabulary lists as one token, in the tokenizer's byte alphabet."""
+        if not self.word_end:
+            return []
+        return [word for token in self.vocabulary if token.endswith(self.word_end) and (word := token.removesuffix(self.word_end))]
+
     def merge(self, word: str) -> list[int]:
         """Merge a word's characters, always the earliest-listed pair first, the leftmost of equals."""
         symbols = list(word)
@@ -196,19 +198,6 @@ def _joined(ids: bytes | None, texts: list[str]) -> str:
     return " ".join(map(texts.__getitem__, row[row < len(texts)].tolist()))
 
 
-def frequent_words(
-    docs: DataFrame, text_col: str = "text", share: float = FREQUENT_SHARE, max_documents: int = LEXICON_DOCUMENTS
-) -> list[str]:
-    """Lower-case words that make up at least `share` of the words of a sample of documents; 1 / share words at most."""
-    total = docs.count()
-    if total > max_documents:
-        docs = docs.select(text_col).sample(max_documents / total, seed=1)
-    words = F.regexp_extract_all(F.lower(F.col(text_col)), F.lit(r"(\p{L}+)"), 1)
-    counts = docs.select(F.explode(words).alias("word")).groupBy("word").count()
-    least = counts.select(F.sum("count") * share).scalar()
-    return sorted(row["word"] for row in counts.where(F.col("count") >= least).select("word").collect())
-
-
 class BpeCodec:
     """Column functions `encode` (text to ids) and `decode` (ids to text).
 
@@ -216,11 +205,11 @@ class BpeCodec:
     encodes as empty; ids outside the vocabulary are left out when decoding.
     """
 
-    def __init__(self, spark: SparkSession, words: list[str], tokenizer_path: str | None = None):
+    def __init__(self, spark: SparkSession, tokenizer_path: str | None = None):
         path = tokenizer_path or default_tokenizer()
         self.tokenizer_name = os.path.basename(path)
         encoder = WordEncoder(path)
-        entries = {piece.encode(): encoder.merge(piece) for word in words for piece in encoder.pieces(word)}
+        entries = {word.encode(): encoder.merge(word) for word in encoder.whole_words()}
         lexicon_path = new_work_dir(spark, "lexicon") + ".bin"
         self.lexicon_name = os.path.basename(lexicon_path)
         system, name = fs.FileSystem.from_uri(lexicon_path)
@@ -271,7 +260,7 @@ def encode_documents(docs: DataFrame, text_col: str = "text", tokenizer_path: st
 
     Columns of those names are replaced.
     """
-    codec = BpeCodec(docs.sparkSession, frequent_words(docs, text_col), tokenizer_path)
+    codec = BpeCodec(docs.sparkSession, tokenizer_path)
     coded = docs.withColumn("_coded", codec.round_trip(text_col))
     return coded.withColumns({"ids": F.col("_coded.ids"), "decoded": F.col("_coded.decoded")}).drop("_coded")
 

@@ -81,6 +81,17 @@ def test_rules_keep_texts_like_the_trusted_ones(spark):
     assert kept == {i for i, _ in good}
 
 
+def test_every_trusted_text_counts(spark):
+    rows = spark.range(300_000).selectExpr("id AS doc_id", "concat('word', id % 50) AS text")
+    # When all texts are trusted, no n-gram is likelier in one corpus than in the other.
+    assert set(quality_rules.log_ratios(rows, rows.select("doc_id"))) == {0.0}
+
+
+def test_encoding_starts_without_reading_the_texts(spark):
+    unread = spark.range(5).selectExpr("id AS doc_id", "CAST(raise_error('read') AS string) AS text")
+    assert bpe.encode_documents(unread).columns == ["doc_id", "text", "ids", "decoded"]
+
+
 def test_quality_model_on_held_out_labels(spark, sf001):
     scores = quality_model.quality_scores(spark, sf001).where("held_out")
     labels = spark.read.parquet(f"{sf001}/labels.parquet").where("quality IS NOT NULL")
