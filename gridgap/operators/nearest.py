@@ -1,7 +1,7 @@
 """Exact nearest neighbours on a sphere through a packed tree of boxes.
 
-Targets are sorted into strips of latitude and cut into blocks of neighbours;
-each block is known by its bounding box in space. Boxes rule out all blocks that
+Targets are sorted into strips of latitude with equally many targets each, and cut
+into blocks of neighbours; each block is known by its bounding box in space. Boxes rule out all blocks that
 cannot hold the nearest target, first for whole batches of neighbouring
 queries, then for each query, and only the remaining blocks are searched. The
 number of boxes is bounded whatever the number of targets, so every task can
@@ -14,6 +14,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+from pyspark.ml.feature import Bucketizer, QuantileDiscretizer
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
@@ -48,10 +49,10 @@ def _stored(df: DataFrame, purpose: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-def _by_strips(points: DataFrame, strips: int) -> DataFrame:
+def _by_strips(points: DataFrame, strips: Bucketizer, *tasks: int) -> DataFrame:
     """Neighbours beside each other: by strip of latitude, then by longitude."""
-    order = [F.floor((F.col("latitude") + 90) / (180 / strips)), F.col("longitude"), F.col("latitude")]
-    return points.repartitionByRange(*order).sortWithinPartitions(*order)
+    order = ["_strip", "longitude", "latitude"]
+    return strips.transform(points).repartitionByRange(*tasks, *order).sortWithinPartitions(*order).drop("_strip")
 
 
 def _cut_blocks(size: int):
@@ -119,7 +120,11 @@ def nearest_distance(queries: DataFrame, targets: DataFrame) -> DataFrame:
     targets = _stored(targets.where(on_sphere).select("latitude", "longitude").distinct(), "targets")
     total = targets.count()
     size = max(BLOCK_POINTS, -(-total // MAX_BLOCKS))
-    strips = max(1, round((total / size) ** 0.5))
+    if not total:
+        return queries.where(on_sphere).select("latitude", "longitude").distinct().limit(0).withColumn("km", F.lit(None).cast("double"))
+    # Strips of equal height would be far too high where the targets crowd, and a query would meet all blocks side by side.
+    count = max(2, round((total / size) ** 0.5))
+    strips = QuantileDiscretizer(numBuckets=count, inputCol="latitude", outputCol="_strip").fit(targets)
     arrays = ", ".join(f"{name} array<double>" for name in (*AXES, "low", "high"))
     blocks = _stored(
         _by_strips(targets, strips).mapInPandas(_cut_blocks(size), arrays).withColumn("block", F.monotonically_increasing_id()), "blocks"
@@ -127,10 +132,11 @@ def nearest_distance(queries: DataFrame, targets: DataFrame) -> DataFrame:
     boxes = blocks.select("block", "low", "high").collect()  # about MAX_BLOCKS rows at most
     positions = queries.where(on_sphere).select("latitude", "longitude").distinct()
     listed = "block long, latitudes array<double>, longitudes array<double>"
-    if not boxes:
-        return positions.limit(0).withColumn("km", F.lit(None).cast("double"))
     find = _find_blocks(*(np.array([row[name] for row in boxes]) for name in ("block", "low", "high")))
-    searches = _by_strips(positions, strips).mapInPandas(find, listed).join(blocks, "block")
+    # Positions are few bytes but much work: without a number, adaptive execution would merge them into one task.
+    spark = targets.sparkSession
+    tasks = max(4 * spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    searches = _by_strips(positions, strips, tasks).mapInPandas(find, listed).repartition(tasks, "block").join(blocks, "block")
     distances = pandas_udf(_least_distances, "array<double>")("latitudes", "longitudes", *AXES)
     return (
         searches.select(F.inline(F.arrays_zip("latitudes", "longitudes", distances.alias("km"))))

@@ -4,6 +4,7 @@ import math
 import random
 
 import pytest
+from pyspark import TaskContext
 
 from gridgap.operators import nearest
 from gridgap.plans import reach
@@ -35,6 +36,26 @@ def test_distances_equal_brute_force_anywhere(spark, monkeypatch, block_points,
     assert all(got[place] == 0 for place in crowd[:5])
 
 
+def test_searches_are_shared_among_tasks(spark, monkeypatch, tmp_path):
+    find_blocks, notes = nearest._find_blocks, str(tmp_path)
+
+    def noting(*boxes):
+        find = find_blocks(*boxes)
+
+        def noted(batches):
+            for batch in batches:
+                if len(batch):
+                    open(f"{notes}/{TaskContext.get().partitionId()}", "w").close()
+                yield from find(iter([batch]))
+
+        return noted
+
+    monkeypatch.setattr(nearest, "_find_blocks", noting)
+    places = spark.range(2000).selectExpr("40 + id % 50 / 100D AS latitude", "-75 + id / 4000D AS longitude")
+    assert nearest.nearest_distance(places, places.where("longitude < -74.9")).count() == 2000
+    assert len(list(tmp_path.iterdir())) >= 4
+
+
 @pytest.mark.parametrize("which", ["sf001", "odd"])
 def test_distance_by_city_matches_sql(spark, request, which):
     base = request.getfixturevalue(which)
