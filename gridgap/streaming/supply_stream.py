@@ -18,7 +18,7 @@ from gridgap.functions.numbers import port_total
 from gridgap.operators.conform import conform_by_abbr
 from gridgap.sinks.publish import publish, read_current
 from gridgap.sources.stations import in_scope, raw_record_schema
-from gridgap.streaming.feed_stream import BYTES_PER_TRIGGER
+from gridgap.streaming.feed_stream import BYTES_PER_TRIGGER, shared_listing
 
 SUPPLY = "stream_state_supply"
 
@@ -62,8 +62,9 @@ def run_supply_stream(
     spark: SparkSession, records_dir: str, dim: DataFrame, root: str, bytes_per_trigger: int = BYTES_PER_TRIGGER
 ) -> DataFrame:
     """Process everything landed so far, stop, and return the current result."""
-    query = start_supply_stream(spark, records_dir, dim, root, True, bytes_per_trigger)
-    query.awaitTermination()
+    with shared_listing(spark):
+        query = start_supply_stream(spark, records_dir, dim, root, True, bytes_per_trigger)
+        query.awaitTermination()
     if query.exception() is not None:
         raise query.exception()
     return read_current(spark, root, SUPPLY).select("feed_token", "state_fips", "state_abbr", "stations", "total_ports")

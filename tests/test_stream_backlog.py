@@ -5,7 +5,7 @@ import os
 import pytest
 
 from gridgap.sources.stations import envelope_schema, raw_record_schema
-from gridgap.streaming.feed_stream import run_feed_stream
+from gridgap.streaming.feed_stream import LISTING_TASKS_CONF, FeedStream, run_feed_stream
 from gridgap.streaming.supply_stream import run_supply_stream
 
 PAGES = 20
@@ -36,3 +36,19 @@ def test_small_pages_are_counted_together(spark, backlog):
     rows = run_supply_stream(spark, f"{backlog}/records", dim, f"{backlog}/supply").collect()
     assert [(r["state_abbr"], r["stations"]) for r in rows] == [("OH", PAGES)]
     assert batches(f"{backlog}/supply", "supply") == 1
+
+
+def test_many_page_folders_are_listed_together(spark, tmp_path, monkeypatch):
+    folders = 60
+    record = {"feed_token": "1", "fuel_type": "ELEC", "country": "US", "access_code": "public", "status_code": "E"}
+    for name, schema, row in (("records", raw_record_schema(), record), ("envelopes", envelope_schema(), {"feed_token": "1", "total_results": 1})):
+        rows = spark.createDataFrame([row | {"envelope_id": e} for e in range(folders)], schema)
+        rows.repartition(4, "envelope_id").write.partitionBy("envelope_id").parquet(f"{tmp_path}/{name}")
+    before, start, queries = spark.conf.get(LISTING_TASKS_CONF, None), FeedStream.start, []
+    monkeypatch.setattr(FeedStream, "start", lambda *args: queries.append(start(*args)) or queries[0])
+    stream = run_feed_stream(spark, f"{tmp_path}/records", f"{tmp_path}/envelopes", f"{tmp_path}/feed")
+    assert stream.published_stations().count() == folders
+    assert spark.conf.get(LISTING_TASKS_CONF, None) == before
+    tracker = spark.sparkContext.statusTracker()
+    stages = [stage for job in tracker.getJobIdsForGroup(str(queries[0].runId)) for stage in tracker.getJobInfo(job).stageIds]
+    assert stages and max(tracker.getStageInfo(stage).numTasks for stage in stages) < folders
