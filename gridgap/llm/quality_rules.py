@@ -23,6 +23,10 @@ BUCKETS = 1 << 16
 MIN_LOG_RATIO = -0.1
 # Pseudo-count per bucket and corpus; keeps the chance counts of a small corpus from weighing like evidence.
 SMOOTHING = 3.0
+# Ids of trusted texts sent to every task, about 10 bytes each; if there are more, the texts are shuffled to them.
+SENT_IDS = 20_000_000
+# Ids are sent in groups of about this many, which take far less memory than a row for each.
+IDS_PER_GROUP = 64
 
 MEASURES = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed")
 
@@ -114,6 +118,22 @@ def measure(docs: DataFrame, text_col: str = "text") -> DataFrame:
     )
 
 
+def mark_trusted(docs: DataFrame, trusted: DataFrame) -> DataFrame:
+    """Add `target`: 1 for the documents whose doc_id is in `trusted`, else NULL.
+
+    The ids travel to the texts, which are far larger and stay where they are.
+    """
+    known = trusted.select("doc_id").where("doc_id IS NOT NULL").distinct()
+    total = known.count()
+    if total > SENT_IDS:
+        return docs.join(known.withColumn("target", F.lit(1)), "doc_id", "left")
+    # Hashed as text, since the two tables may hold ids of different integer types.
+    group = F.pmod(F.xxhash64(F.col("doc_id").cast("string")), F.lit(total // IDS_PER_GROUP + 1))
+    groups = known.groupBy(group.alias("_group")).agg(F.collect_list("doc_id").alias("_ids"))
+    joined = docs.withColumn("_group", group).join(F.broadcast(groups), "_group", "left")
+    return joined.withColumn("target", F.when(F.array_contains("_ids", F.col("doc_id")), 1)).drop("_group", "_ids")
+
+
 def log_ratios(docs: DataFrame, trusted: DataFrame) -> list[float]:
     """Per n-gram bucket, log of its probability in the trusted texts over that in all texts.
 
@@ -123,9 +143,8 @@ def log_ratios(docs: DataFrame, trusted: DataFrame) -> list[float]:
     is never judged by its own n-grams, which would favour the trusted ones.
     Without a trusted text all ratios are zero.
     """
-    known = trusted.select("doc_id").where("doc_id IS NOT NULL").distinct().withColumn("target", F.lit(1))
     counts = (
-        docs.join(known, "doc_id", "left")
+        mark_trusted(docs, trusted)
         .select("target", (1 - _half(F.col("text"))).alias("half"), word_hashes(F.col("text")).alias("word"))
         .select("target", "half", F.inline(F.arrays_zip("word", F.slice("word", F.lit(2), F.size("word")).alias("following"))))
         .select("target", "half", F.explode(F.array(_bucket(F.col("word")), _bucket(_pair(F.col("word"), F.col("following"))))).alias("bucket"))

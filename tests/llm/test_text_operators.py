@@ -87,6 +87,22 @@ def test_every_trusted_text_counts(spark):
     assert set(quality_rules.log_ratios(rows, rows.select("doc_id"))) == {0.0}
 
 
+def test_trusted_ids_travel_to_the_texts(spark, capsys):
+    docs = spark.createDataFrame([(i, "text") for i in [*range(1000), 7, None]], "doc_id long, text string")
+    trusted = spark.createDataFrame([(i,) for i in [*range(0, 1000, 3), 3, 5000, None]], "doc_id int")
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        marked = quality_rules.mark_trusted(docs, trusted)
+        marked.explain()
+        rows = marked.collect()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    plan = capsys.readouterr().out
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
+    assert len(rows) == 1002 and all((r["target"] == 1) == (r["doc_id"] is not None and r["doc_id"] % 3 == 0) for r in rows)
+
+
 def test_encoding_starts_without_reading_the_texts(spark):
     unread = spark.range(5).selectExpr("id AS doc_id", "CAST(raise_error('read') AS string) AS text")
     assert bpe.encode_documents(unread).columns == ["doc_id", "text", "ids", "decoded"]
