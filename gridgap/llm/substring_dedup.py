@@ -162,10 +162,12 @@ def repeated_windows(keyed: DataFrame) -> DataFrame:
     """
     place = "doc long, part long, at int"
     source = keyed.select(*DOC, "text")
-    every = tables.written(source.mapInPandas(_document_passages, f"{place}, windows int, anchor long"), "passages")
-    # Written, so that a skewed join can deal a common anchor's rows to several tasks.
-    again = tables.written(every.groupBy("anchor").count().where("count > 1").select("anchor"), "common-anchors")
-    candidates = tables.written(every.join(again, "anchor"), "repeated-anchors")
+    found = source.mapInPandas(_document_passages, f"{place}, windows int, anchor long")
+    with tables.written_for_now(found, "passages") as every:
+        # Written, so that a skewed join can deal a common anchor's rows to several tasks.
+        common = every.groupBy("anchor").count().where("count > 1").select("anchor")
+        with tables.written_for_now(common, "common-anchors") as again:
+            candidates = tables.written(every.join(again, "anchor"), "repeated-anchors")
     listed = candidates.groupBy(*DOC).agg(F.collect_list(F.struct("at", "windows", "anchor")).alias("all"))
     listed = listed.select(*DOC, F.col("all.at").alias("ats"), F.col("all.windows").alias("counts"), F.col("all.anchor").alias("anchors"))
     cut = source.join(listed, DOC).mapInPandas(_cut_passages, f"{place}, windows int, anchor long, words binary")

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -39,6 +42,22 @@ def written(df: DataFrame, purpose: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+@contextmanager
+def written_for_now(df: DataFrame, purpose: str) -> Iterator[DataFrame]:
+    """Like `written`, but the folder goes when the block ends.
+
+    For large intermediate results that only other written frames are made of.
+    """
+    spark = df.sparkSession
+    path = new_work_dir(spark, purpose)
+    try:
+        df.write.parquet(path)
+        yield spark.read.schema(df.schema).parquet(path)
+    finally:
+        folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+        folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(folder, True)
+
+
 def drawn(rows: DataFrame, max_rows: int, id_col: str = "doc_id") -> DataFrame:
     """About `max_rows` rows at most, drawn by a hash of their id, so that a run repeats exactly."""
     fraction = min(1.0, max_rows / max(rows.count(), 1))

@@ -1,6 +1,7 @@
 """Passage removal against a plain dictionary of windows; every text here is made up for the tests."""
 
 import hashlib
+import os
 import random
 
 import numpy as np
@@ -8,6 +9,7 @@ import pytest
 
 from gridgap.llm import substring_dedup
 from gridgap.llm.fm_index import FmIndex
+from gridgap.session import shared_dir
 
 WINDOW = substring_dedup.WINDOW_WORDS
 
@@ -58,6 +60,16 @@ def test_repeated_rows_null_ids_and_empty_tables(spark):
     assert substring_dedup.drop_repeated_passages(docs.limit(0)).count() == 0
 
 
+def test_passages_leave_the_disk_before_texts_are_cut(spark):
+    def written() -> set[str]:
+        return {name for name in os.listdir(shared_dir(spark)) if name.startswith(("passages-", "common-anchors-"))}
+
+    before = written()
+    docs = spark.createDataFrame(corpus(), "doc_id long, text string")
+    assert substring_dedup.drop_repeated_passages(docs).count() == len(corpus())
+    assert written() == before
+
+
 def test_registered_result_equals_brute_force(spark, sf0001):
     rows = [(r["doc_id"], r["text"]) for r in spark.read.parquet(f"{sf0001}/documents.parquet").collect()]
     want = {i: (n, gone, hashlib.sha256(kept.encode()).hexdigest()) for i, (n, gone, kept) in brute_force(rows).items()}
