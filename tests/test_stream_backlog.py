@@ -44,11 +44,14 @@ def test_many_page_folders_are_listed_together(spark, tmp_path, monkeypatch):
     for name, schema, row in (("records", raw_record_schema(), record), ("envelopes", envelope_schema(), {"feed_token": "1", "total_results": 1})):
         rows = spark.createDataFrame([row | {"envelope_id": e} for e in range(folders)], schema)
         rows.repartition(4, "envelope_id").write.partitionBy("envelope_id").parquet(f"{tmp_path}/{name}")
-    before, start, queries = spark.conf.get(LISTING_TASKS_CONF, None), FeedStream.start, []
-    monkeypatch.setattr(FeedStream, "start", lambda *args: queries.append(start(*args)) or queries[0])
+    before, process, listing = spark.conf.get(LISTING_TASKS_CONF, None), FeedStream.process_batch, set()
+
+    def watched(self, batch, batch_id):
+        listing.add(int(batch.sparkSession.conf.get(LISTING_TASKS_CONF)))  # of the stream's own session
+        process(self, batch, batch_id)
+
+    monkeypatch.setattr(FeedStream, "process_batch", watched)
     stream = run_feed_stream(spark, f"{tmp_path}/records", f"{tmp_path}/envelopes", f"{tmp_path}/feed")
     assert stream.published_stations().count() == folders
     assert spark.conf.get(LISTING_TASKS_CONF, None) == before
-    tracker = spark.sparkContext.statusTracker()
-    stages = [stage for job in tracker.getJobIdsForGroup(str(queries[0].runId)) for stage in tracker.getJobInfo(job).stageIds]
-    assert stages and max(tracker.getStageInfo(stage).numTasks for stage in stages) < folders
+    assert listing == {spark.sparkContext.defaultParallelism}
