@@ -28,6 +28,7 @@ from tokenizers import Tokenizer
 
 from gridgap.llm import tables
 from gridgap.llm.lexicon import Lexicon, compile_lexicon
+from gridgap.llm.worker_memory import releasing
 from gridgap.session import new_work_dir
 
 TOKENIZER_FILE = "word_bpe_49k.json"
@@ -223,6 +224,7 @@ class BpeCodec:
         tokenizer_name, lexicon_name = self.tokenizer_name, self.lexicon_name
 
         @pandas_udf("binary")
+        @releasing
         def encoded(texts: Iterator[pd.Series]) -> Iterator[pd.Series]:
             known = _remembered(tokenizer_name, lexicon_name)
             for part in _parts(texts):
@@ -234,6 +236,7 @@ class BpeCodec:
         tokenizer_name = self.tokenizer_name
 
         @pandas_udf("string")
+        @releasing
         def decoded(ids: Iterator[pd.Series]) -> Iterator[pd.Series]:
             texts = _token_texts(tokenizer_name)
             for batch in ids:
@@ -246,6 +249,7 @@ class BpeCodec:
         tokenizer_name, lexicon_name = self.tokenizer_name, self.lexicon_name
 
         @pandas_udf("ids binary, decoded string")
+        @releasing
         def both(texts: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
             known, token_texts = _remembered(tokenizer_name, lexicon_name), _token_texts(tokenizer_name)
             for part in _parts(texts):

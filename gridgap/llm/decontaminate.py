@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
 
 from gridgap.llm import tables
+from gridgap.llm.worker_memory import releasing
 
 BUCKETS = 1 << 18
 RANK = 256
@@ -288,6 +289,7 @@ def passage_searches(docs: DataFrame, benchmark: DataFrame) -> list:
         shared = spark.sparkContext.broadcast((rows, weights, line, vectors))
 
         @pandas_udf(FOUND)
+        @releasing
         def found(texts: Iterator[pd.Series]) -> Iterator[pd.Series]:
             index = PassageIndex(*shared.value)
             for batch in texts:

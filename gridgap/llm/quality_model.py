@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
 
 from gridgap.llm import tables
+from gridgap.llm.worker_memory import release, releasing
 
 BUCKETS = 1 << 18
 # N-gram shares of a text sum to this, whatever its length.
@@ -100,7 +101,9 @@ def _train_shard(rows: pd.DataFrame) -> pd.DataFrame:
         for at, values, label in examples:
             model.update(at, values, label)
     weights = model.weights().astype(np.float32)
-    return pd.DataFrame({"weights": [weights.tobytes()], "rows": [len(examples)]})
+    del examples[:]
+    release()
+    return pd.DataFrame({"weights": [weights.tobytes()], "rows": [len(rows)]})
 
 
 def train(labelled: DataFrame, max_documents: int = TRAINING_DOCUMENTS) -> tuple[np.ndarray, float]:
@@ -129,6 +132,7 @@ def score_udf(spark: SparkSession, weights: np.ndarray, bias: float):
     shared = spark.sparkContext.broadcast(weights)
 
     @pandas_udf("double")
+    @releasing
     def scores(texts: Iterator[pd.Series]) -> Iterator[pd.Series]:
         model = shared.value
         for batch in texts:

@@ -21,6 +21,7 @@ from pyspark.sql.functions import pandas_udf
 
 from gridgap.llm import tables
 from gridgap.llm.components import connected_components
+from gridgap.llm.worker_memory import releasing
 from gridgap.operators.conform import bounded_broadcast
 
 SHINGLE_WORDS = 3
@@ -55,6 +56,7 @@ def fingerprint_udf(shingle_words: int = SHINGLE_WORDS):
     """Column function text -> fingerprint as a signed long."""
 
     @pandas_udf("long")
+    @releasing
     def fingerprints(texts: Iterator[pd.Series]) -> Iterator[pd.Series]:
         for batch in texts:
             values = np.fromiter((fingerprint(t, shingle_words) for t in batch), np.uint64, len(batch))
@@ -107,6 +109,7 @@ def link_fingerprints(fingerprints: DataFrame, max_bits: int = MAX_BITS) -> Data
     """
 
     @pandas_udf("array<struct<a:long,b:long>>")
+    @releasing
     def links(members: Iterator[pd.Series]) -> Iterator[pd.Series]:
         for batch in members:
             out = []

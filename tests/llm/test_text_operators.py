@@ -2,8 +2,10 @@
 
 import base64
 import hashlib
+import os
 import random
 import re
+from pathlib import Path
 
 import numpy as np
 import pytest
@@ -11,7 +13,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from gridgap.llm import bpe, components, decontaminate, html_text, lexicon, quality_model, quality_rules, quotes
-from gridgap.llm import simhash, token_counts, url_rules, warc
+from gridgap.llm import simhash, token_counts, url_rules, warc, worker_memory
 from gridgap.session import new_work_dir
 
 DOCS = "doc_id long, text string, fingerprint string, score double"
@@ -103,6 +105,25 @@ def test_trusted_ids_travel_to_the_texts(spark, capsys):
     assert len(rows) == 1002 and all((r["target"] == 1) == (r["doc_id"] is not None and r["doc_id"] % 3 == 0) for r in rows)
 
 
+def test_memory_goes_back_to_the_system_after_the_last_batch():
+    def resident_mb() -> float:
+        return int(Path("/proc/self/statm").read_text().split()[1]) * os.sysconf("SC_PAGE_SIZE") / 1e6
+
+    kept = []
+
+    def wasteful(batches):
+        for batch in batches:
+            blocks = [bytes(1000) for _ in range(200_000)]
+            kept.append(blocks[-1])  # the last block keeps the allocator from shrinking by itself
+            del blocks
+            yield batch
+
+    batches = worker_memory.releasing(wasteful)(iter([1]))
+    assert next(batches) == 1
+    held = resident_mb()
+    assert list(batches) == [] and resident_mb() < held - 100
+
+
 def test_encoding_starts_without_reading_the_texts(spark):
     unread = spark.range(5).selectExpr("id AS doc_id", "CAST(raise_error('read') AS string) AS text")
     assert bpe.encode_documents(unread).columns == ["doc_id", "text", "ids", "decoded"]
