@@ -89,6 +89,22 @@ def test_every_trusted_text_counts(spark):
     assert set(quality_rules.log_ratios(rows, rows.select("doc_id"))) == {0.0}
 
 
+def test_a_text_is_judged_by_all_texts_but_itself(spark):
+    texts = ["a b a b", "a b", "a c", "b c d", "a d", None, "c"]
+    trusted = {0, 2, 3}
+    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    ratios = quality_rules.log_ratios(rows, rows.where("doc_id IN (0, 2, 3)").select("doc_id"))
+    grams = [{*(w := (t or "").split()), *zip(w, [*w[1:], None])} for t in texts]
+    raws, targets = sum(map(len, grams)), sum(len(grams[i]) for i in trusted)
+    word = F.xxhash64(F.lit("a"))
+    bucket = spark.range(1).select(quality_rules._bucket(word)).first()[0]
+    for inside, judged in ((0, 1), (1, 0)):
+        others = [i for i, held in enumerate(grams) if "a" in held and i != judged]
+        expected = len(others) * targets / raws + quality_rules.SMOOTHING
+        found = len(trusted.intersection(others)) + quality_rules.SMOOTHING
+        assert ratios[inside * quality_rules.BUCKETS + bucket] == pytest.approx(np.log(found / expected))
+
+
 def test_trusted_ids_travel_to_the_texts(spark, capsys):
     docs = spark.createDataFrame([(i, "text") for i in [*range(1000), 7, None]], "doc_id long, text string")
     trusted = spark.createDataFrame([(i,) for i in [*range(0, 1000, 3), 3, 5000, None]], "doc_id int")
